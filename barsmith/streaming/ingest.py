@@ -12,9 +12,11 @@ grouped into micro-batches.
 
 State between micro-batches is a small table with one row per planned symbol
 (mark, rows inserted so far, last appended day), written as a new version per
-batch id next to the appended rows of that batch. A replayed batch reads the
-same previous version and overwrites its own outputs, so a restart from the
-checkpoint neither loses nor repeats rows.
+batch id next to the appended rows of that batch. Micro-batch ids are
+consecutive and batch N starts only after batch N-1 committed, so batch N
+reads version N-1 (or the initial marks for batch 0). A replayed batch reads
+the same previous version and overwrites its own outputs, so a restart from
+the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from barsmith.sources.schemas import QUOTE_FEED_SCHEMA
 
 STATE_SCHEMA = "symbol string, mark date, inserted bigint, last_date date"
 APPENDED_SCHEMA = "symbol string, date string, Open double, High double, Low double, Close double, Volume bigint"
-_FLOOR = F.lit("0001-01-01").cast("date")
+_FLOOR_DAY = "0001-01-01"
 
 
 def initial_state(watchlist: DataFrame, raw_store: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def apply_files(quotes: DataFrame, state: DataFrame) -> DataFrame:
     before = Window.partitionBy("symbol").orderBy("landed_at", "fetch_id").rowsBetween(
         Window.unboundedPreceding, -1)
     files = files.select("symbol", "fetch_id", F.max("max_day").over(before).alias("prior_max"))
-    floor = F.greatest(F.coalesce("mark", _FLOOR), F.coalesce("prior_max", _FLOOR))
+    lowest = F.lit(_FLOOR_DAY).cast("date")
+    floor = F.greatest(F.coalesce("mark", lowest), F.coalesce("prior_max", lowest))
     kept = rows.join(files, ["symbol", "fetch_id"], "inner").where(F.col("day") > floor)
     # A file loaded twice repeats whole rows: keep one per (symbol, day).
     one = (kept.groupBy("symbol", "day").agg(F.min_by(F.struct(*VALUES), "fetch_id").alias("v")))
@@ -96,17 +99,20 @@ class StreamIngest:
 
     def state_path(self, batch_id: int | None) -> str:
         root = self.state.rstrip("/")
-        return f"{root}/initial" if batch_id is None else f"{root}/v/{batch_id:012d}"
-
-    def log_path(self) -> str:
-        return f"{self.state.rstrip('/')}/log"
+        return f"{root}/initial" if batch_id is None else f"{root}/v/batch_id={batch_id}"
 
     def previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        log = _read(spark, self.log_path(), "batch_id bigint")
-        last = None
-        if log is not None:
-            last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        return spark.read.schema(STATE_SCHEMA).parquet(self.state_path(last))
+        previous = None if batch_id == 0 else batch_id - 1
+        return spark.read.schema(STATE_SCHEMA).parquet(self.state_path(previous))
+
+    def latest_state(self, spark: SparkSession) -> DataFrame:
+        """The state after the last micro-batch that wrote one (the initial
+        marks before any)."""
+        versions = _read(spark, f"{self.state.rstrip('/')}/v", f"{STATE_SCHEMA}, batch_id bigint")
+        if versions is None:
+            return spark.read.schema(STATE_SCHEMA).parquet(self.state_path(None))
+        last = versions.agg(F.max("batch_id")).scalar()
+        return versions.where(F.col("batch_id") == last).drop("batch_id")
 
     def appended(self, spark: SparkSession) -> DataFrame:
         """Every row appended by the stream so far."""
@@ -115,8 +121,7 @@ class StreamIngest:
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Running counts after the last committed micro-batch."""
-        state = self.previous_state(spark, 2**62)
-        return state.where(F.col("inserted") > 0).select("symbol", "inserted", "last_date")
+        return self.latest_state(spark).where(F.col("inserted") > 0).select("symbol", "inserted", "last_date")
 
 
 def run_stream_ingest(spark: SparkSession, landing: str, watchlist: DataFrame, raw_store: DataFrame,
@@ -135,11 +140,13 @@ def run_stream_ingest(spark: SparkSession, landing: str, watchlist: DataFrame, r
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = target.previous_state(spark, batch_id)
         out = target.batch_path(batch_id)
-        apply_files(batch, previous).write.mode("overwrite").parquet(out)
+        rows = batch.persist()
+        try:
+            apply_files(rows, previous).write.mode("overwrite").parquet(out)
+        finally:
+            rows.unpersist()
         appended = spark.read.schema(APPENDED_SCHEMA).parquet(out)
         advance_state(previous, appended).write.mode("overwrite").parquet(target.state_path(batch_id))
-        (spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1)
-         .write.mode("append").parquet(target.log_path()))
 
     reader = spark.readStream.schema(QUOTE_FEED_SCHEMA)
     if max_files_per_trigger:
