@@ -83,12 +83,20 @@ def dedupe_quotes(quotes: DataFrame) -> DataFrame:
     return latest_versions(quotes)
 
 
+def normalize_quotes(quotes: DataFrame, symbol: str | None = None) -> DataFrame:
+    """Vendor quotes in the stored document layout: the symbol (a column, or
+    the constant ``symbol`` for a single-ticker batch), the trading day as
+    ``yyyy-MM-dd`` text and the five value columns; other vendor columns go."""
+    sym = F.lit(symbol) if symbol is not None else F.col("symbol")
+    day = F.col("date") if "date" in quotes.columns and "Date" not in quotes.columns else F.col("Date")
+    return quotes.select(sym.alias("symbol"), format_dates(F.to_date(day)).alias("date"), *VALUES)
+
+
 def new_bars(quotes: DataFrame, plan: DataFrame, as_of: date | None = AS_OF) -> DataFrame:
     """Bars an incremental ingest appends: the latest version of each planned
     (symbol, day) inside the plan's window, in the stored document layout
     (``date`` as ``yyyy-MM-dd`` text)."""
-    rows = latest_versions(fetch_quotes(quotes, plan, as_of))
-    return rows.select("symbol", format_dates("date").alias("date"), *VALUES)
+    return normalize_quotes(latest_versions(fetch_quotes(quotes, plan, as_of)))
 
 
 def ingest_counts(appended: DataFrame) -> DataFrame:

@@ -169,3 +169,28 @@ def test_absent_lookup_gives_no_rows(spark):
          (5, "forecasts", "AAA", "2024-06-03", datetime(2025, 1, 3))], API_LOOKUPS_SCHEMA)
     got = sorted(r["lookup_id"] for r in reports.lookup_predictions(lookups, listing).collect())
     assert got == [1, 4]
+
+
+def test_normalize_quotes_single_ticker(spark):
+    q = quote_df(spark, [_quote(1, "ignored", "2024-01-02", 1.5, "2024-01-03 09:00")]).drop("symbol")
+    row = ingest.normalize_quotes(q, symbol="BX").first()
+    assert row.asDict() == {"symbol": "BX", "date": "2024-01-02", "Open": 1.5, "High": 1.5, "Low": 1.5,
+                            "Close": 1.5, "Volume": 10}
+
+
+def test_provider_quotes_run_on_executors(spark):
+    import pandas as pd
+    from barsmith.sources.quotes import as_landed, provider_quotes
+
+    # A made-up provider standing in for a market-data client.
+    def provider(symbol, start):
+        days = pd.date_range(start or "2024-01-01", periods=2, freq="D")
+        return pd.DataFrame({"Date": days, "Open": 1.0, "High": 2.0, "Low": 0.5, "Close": 1.5,
+                             "Volume": 7, "Adj Close": 1.4})
+
+    plan = spark.createDataFrame([("AAA", date(2024, 3, 1)), ("BBB", None)], "symbol string, start_date date")
+    got = provider_quotes(plan, provider, partitions=2)
+    rows = sorted((r["symbol"], r["Date"].date()) for r in got.collect())
+    assert rows == [("AAA", date(2024, 3, 1)), ("AAA", date(2024, 3, 2)),
+                    ("BBB", date(2024, 1, 1)), ("BBB", date(2024, 1, 2))]
+    assert as_landed(got).columns[:3] == ["fetch_id", "symbol", "Date"]

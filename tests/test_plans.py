@@ -10,25 +10,42 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _physical(df) -> str:
+    """The physical plan with its exchanges and sorts (the initial adaptive plan)."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feature_windows_share_one_exchange(spark, sf001):
-    df = features.training_features(tables(spark, sf001).bar_store)
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert text.count("Exchange hashpartitioning(symbol") <= 1
-    assert text.count("Window [") == 1 or text.count("Window ") >= 1
+    bars_ = tables(spark, sf001).bar_store
+    text = _physical(features.training_features(bars_))
+    # Deduplication shuffles on (symbol, date) after a map-side combine; all
+    # nine window columns then share one shuffle on symbol, one sort, one window.
+    window_part = text.split("SortAggregate")[0]
+    assert window_part.count("Exchange hashpartitioning(symbol") == 1
+    assert "Exchange hashpartitioning(symbol#" in window_part and ", date#" not in window_part.split("Exchange")[1].split("\n")[0]
+    assert window_part.count("Sort [symbol") == 1
+    assert window_part.count("Window [") == 1
     assert "SinglePartition" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_duplicates_combine_before_the_shuffle(spark, sf001):
+    for df in (ingest.dedupe_quotes(spark, sf001), bars.clean_bars(spark, sf001)):
+        text = _physical(df)
+        below_exchange = text.split("Exchange hashpartitioning(symbol")[1]
+        assert "partial_max_by" in below_exchange or "partial_min_by" in below_exchange
+
+
 def test_no_single_partition_or_python_anywhere(spark, sf001):
     for job in (bars.clean_bars, bars.serving_features, ingest.dedupe_quotes, ingest.fetch_quotes,
                 ingest.conflicting_quotes, ingest.fetch_outcomes):
-        text = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+        text = _physical(job(spark, sf001))
         assert "SinglePartition" not in text, job.__name__
         assert "EvalPython" not in text, job.__name__
 
 
 def test_quote_scan_reads_only_needed_columns(spark, sf001):
-    text = ingest.dedupe_quotes(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    text = _physical(ingest.dedupe_quotes(spark, sf001))
     assert "source_file" not in text and "Adj_Close" not in text
 
 
