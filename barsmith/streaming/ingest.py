@@ -5,10 +5,10 @@ A landed file is all rows of one fetch; files arrive in order of landed_at,
 then fetch_id. Applying a file appends its rows dated after the symbol's
 current mark and raises the mark to the latest appended day, so the mark
 after a file is simply max(mark, latest day in the file). Within a
-micro-batch that makes the sequential rule a window over *files* (one row per
-file, never per quote): each file is compared with the running maximum of
-the files before it. The result therefore does not depend on how files are
-grouped into micro-batches.
+micro-batch that makes the sequential rule a running maximum over *files*
+(one row per file, never per quote): each file is compared with the latest
+day of the files before it. The result therefore does not depend on how
+files are grouped into micro-batches.
 
 State between micro-batches is a small table with one row per planned symbol
 (mark, rows inserted so far, last appended day), written as a new version per
@@ -45,6 +45,29 @@ def initial_state(watchlist: DataFrame, raw_store: DataFrame) -> DataFrame:
                     F.lit(None).cast("date").alias("last_date")))
 
 
+def prior_file_max(files: DataFrame) -> DataFrame:
+    """For each file (symbol, fetch_id, landed_at, max_day), the latest day
+    among the same symbol's earlier files (NULL for its first file).
+
+    A per-symbol running maximum in two bounded levels, so a symbol that is
+    re-fetched constantly never lands in one task: first within each
+    (symbol, landing day), then over each symbol's landing days, of which
+    there is at most one per calendar day.
+    """
+    files = files.withColumn("landed_day", F.to_date("landed_at"))
+    in_day = (Window.partitionBy("symbol", "landed_day").orderBy("landed_at", "fetch_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = files.groupBy("symbol", "landed_day").agg(F.max("max_day").alias("day_max"))
+    earlier_days = (Window.partitionBy("symbol").orderBy("landed_day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    before_day = per_day.select("symbol", "landed_day",
+                                F.max("day_max").over(earlier_days).alias("before_day"))
+    return (files.select("symbol", "fetch_id", "landed_day",
+                         F.max("max_day").over(in_day).alias("in_day"))
+            .join(before_day, ["symbol", "landed_day"], "inner")
+            .select("symbol", "fetch_id", F.greatest("in_day", "before_day").alias("prior_max")))
+
+
 def apply_files(quotes: DataFrame, state: DataFrame) -> DataFrame:
     """Rows appended when the landed files in ``quotes`` are applied one at a
     time in arrival order, starting from the marks in ``state``. Output in the
@@ -53,12 +76,9 @@ def apply_files(quotes: DataFrame, state: DataFrame) -> DataFrame:
             .withColumn("day", F.to_date("Date")))
     files = rows.groupBy("symbol", "fetch_id").agg(F.min("landed_at").alias("landed_at"),
                                                    F.max("day").alias("max_day"))
-    before = Window.partitionBy("symbol").orderBy("landed_at", "fetch_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    files = files.select("symbol", "fetch_id", F.max("max_day").over(before).alias("prior_max"))
     lowest = F.lit(_FLOOR_DAY).cast("date")
     floor = F.greatest(F.coalesce("mark", lowest), F.coalesce("prior_max", lowest))
-    kept = rows.join(files, ["symbol", "fetch_id"], "inner").where(F.col("day") > floor)
+    kept = rows.join(prior_file_max(files), ["symbol", "fetch_id"], "inner").where(F.col("day") > floor)
     # A file loaded twice repeats whole rows: keep one per (symbol, day).
     one = (kept.groupBy("symbol", "day").agg(F.min_by(F.struct(*VALUES), "fetch_id").alias("v")))
     return one.select("symbol", format_dates("day").alias("date"), *[F.col(f"v.{c}").alias(c) for c in VALUES])
