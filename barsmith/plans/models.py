@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import round_prices
 from barsmith.operators import baselines, features, forecasting, metrics, modeling, reports
+from barsmith.operators import ingest as ingest_ops
 from barsmith.plans.bars import export_training_features, read_training_features, clean_bars
 from barsmith.plans.common import tables
 from barsmith.sources import read_json, write_json
@@ -149,8 +150,16 @@ def predict_history(spark: SparkSession, data_dir: str, out: str | None = None)
         features.complete_rows(features.training_features(tables(spark, data_dir).bar_store, spec), spec), CUTOFF)
     scored = modeling.score(model, rows).withColumnRenamed("prediction", "predicted_close")
     root = out or new_run_dir(spark, "predict_history")
+    return publish_scored(spark, scored, root)
+
+
+def publish_scored(spark: SparkSession, scored: DataFrame, root: str) -> DataFrame:
+    """Write the scored table and the prediction listing (JSON Lines,
+    overwriting) and return the listing as published. The listing is derived
+    from the written scored table, so features and scoring run once."""
     write_json(scored, f"{root}/scored")
-    listing = reports.list_predictions(scored, prediction="predicted_close")
+    written = read_json(spark, f"{root}/scored", scored.schema)
+    listing = reports.list_predictions(written, prediction="predicted_close")
     write_json(listing, f"{root}/predictions")
     return read_json(spark, f"{root}/predictions", listing.schema)
 
@@ -168,3 +177,26 @@ def forecast(spark: SparkSession, data_dir: str, out: str | None = None,
     path = out or f"{new_run_dir(spark, 'forecast')}/forecast"
     write_json(result, path)
     return read_json(spark, path, result.schema)
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasting.SEED) -> DataFrame:
+    """Forecast skill where the truth has since arrived: each forecast day of
+    the saved model (built from the stored history) joined to the latest
+    landed close for that symbol and day. Days with no landed bar (weekends,
+    the future) or no usable close are absent.
+
+    Columns: symbol, step, date, projected_close, predicted_close,
+    actual_close, error (predicted - actual), path_error (projected - actual).
+    """
+    model, spec = saved_gbt(spark, data_dir)
+    t = tables(spark, data_dir)
+    latest = forecasting.latest_bars(clean_bars(spark, data_dir))
+    scored = modeling.score(model, forecasting.future_features(latest, spec, seed)).select(
+        "symbol", "step", "date", "projected_close", F.col("prediction").alias("predicted_close"))
+    actual = (ingest_ops.dedupe_quotes(t.quote_feed)
+              .where(F.col("Close").isNotNull() & ~F.isnan("Close"))
+              .select("symbol", "date", F.col("Close").alias("actual_close")))
+    return (scored.join(actual, ["symbol", "date"], "inner")
+            .select("symbol", "step", "date", "projected_close", "predicted_close", "actual_close",
+                    (F.col("predicted_close") - F.col("actual_close")).alias("error"),
+                    (F.col("projected_close") - F.col("actual_close")).alias("path_error")))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import round_prices
-from barsmith.operators import cleaning, features, forecasting, modeling, reports
+from barsmith.operators import cleaning, features, forecasting, modeling
 from barsmith.plans.common import tables
 from barsmith.plans.ingest import AS_OF, open_store, update_store
-from barsmith.plans.models import saved_gbt
+from barsmith.plans.models import publish_scored, saved_gbt
 from barsmith.sources import read_json, write_json
 from barsmith.workspace import new_run_dir
 
@@ -34,8 +34,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
     raw = store.read(spark)
     history = features.after_cutoff(features.complete_rows(features.training_features(raw, spec), spec))
     scored = modeling.score(model, history).withColumnRenamed("prediction", "predicted_close")
-    write_json(scored, f"{root}/scored")
-    write_json(reports.list_predictions(scored, prediction="predicted_close"), f"{root}/predictions")
+    publish_scored(spark, scored, root)
 
     latest = forecasting.latest_bars(cleaning.clean_bars(raw, spec.missing, spec.numeric))
     future = modeling.score(model, forecasting.future_features(latest, spec))

@@ -78,3 +78,15 @@ def test_features_by_position_equals_assembly(spark, sf001):
          for r in bars.assemble_features(spark, sf001).collect()}
     assert a.keys() == b.keys()
     assert all(all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[k][0], b[k][0])) for k in a)
+
+
+def test_forecast_vs_actual(spark, sf001):
+    from barsmith.plans import ingest
+    got = models.forecast_vs_actual(spark, sf001)
+    fc = models.forecast(spark, sf001).select("symbol", "step", "date")
+    assert got.join(fc, ["symbol", "step", "date"], "left_anti").count() == 0
+    actual = ingest.dedupe_quotes(spark, sf001).select("symbol", "date", F.col("Close").alias("c"))
+    checked = got.join(actual, ["symbol", "date"])
+    assert checked.count() == got.count()
+    assert checked.where(F.col("c") != F.col("actual_close")).count() == 0
+    assert got.where(F.abs(F.col("error") - (F.col("predicted_close") - F.col("actual_close"))) > 1e-12).count() == 0
