@@ -38,11 +38,21 @@ def quarantine_bad_bars(spark: SparkSession, data_dir: str, out: str | None = No
 def compact_bar_store(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Rewrite the store as one typed row per (symbol, date) into a new version
     of the compacted table; the version becomes current only after it is
-    completely written."""
+    completely written.
+
+    The version is partitioned by year (date-bounded reads prune folders) and
+    range-partitioned on (year, symbol) with rows sorted by symbol and date,
+    so each task writes one ordered run per year however the symbols are
+    skewed.
+    """
     from barsmith.sources.versioned import commit_version
     compacted = cleaning.compact_bar_store(tables(spark, data_dir).bar_store)
+    laid_out = (compacted.withColumn("year", F.year("date"))
+                .repartitionByRange("year", "symbol")
+                .sortWithinPartitions("year", "symbol", "date"))
     root = table_root or new_run_dir(spark, "compact_bar_store")
-    return commit_version(spark, compacted, root)
+    written = commit_version(spark, laid_out, root, partition_by=("year",))
+    return written.select(*compacted.columns)
 
 
 def training_feature_table(spark: SparkSession, data_dir: str, spec: FeatureSpec = TRAINING) -> DataFrame:

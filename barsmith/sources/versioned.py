@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 LOG_SCHEMA = "version string, path string, committed_at timestamp"
 
 
-def commit_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as a new version under ``root`` and make it current."""
+def commit_version(spark: SparkSession, df: DataFrame, root: str,
+                   partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new version under ``root`` and make it current.
+
+    ``partition_by`` lays the version out in one folder per value (e.g. a
+    year), so readers that filter on it skip the other folders.
+    """
     now = datetime.now(timezone.utc)
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/versions/{version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     (spark.createDataFrame([(version, path, now)], LOG_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_log"))
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.parquet(path)
 
 
 def current_path(spark: SparkSession, root: str) -> str:
