@@ -58,18 +58,26 @@ def load_bar_store(raw: DataFrame, numeric: str = "double") -> DataFrame:
     )
 
 
-def _with_oid(raw: DataFrame) -> DataFrame:
+def parsed_documents(raw: DataFrame) -> DataFrame:
+    """Stored documents with oid, raw_date, the strictly parsed date (NULL when
+    invalid) and lower-case value columns."""
     return rename_columns(raw).select(
         F.col("_id.oid").alias("oid"), "symbol", F.col("date").alias("raw_date"),
         parse_dates("date").alias("date"), *OHLCV)
 
 
+
 def first_documents(raw: DataFrame) -> DataFrame:
     """One stored document per (symbol, valid date): the smallest ``_id.oid``.
 
     Columns: oid, symbol, date, open, high, low, close, volume (values as stored).
     """
-    docs = _with_oid(raw).where(F.col("date").isNotNull())
+    return first_of_parsed(parsed_documents(raw))
+
+
+def first_of_parsed(docs: DataFrame) -> DataFrame:
+    """:func:`first_documents` over already parsed documents."""
+    docs = docs.where(F.col("date").isNotNull())
     kept = F.min_by(F.struct("oid", *OHLCV), "oid").alias("doc")
     return (docs.groupBy("symbol", "date").agg(kept)
             .select(F.col("doc.oid").alias("oid"), "symbol", "date",
@@ -83,7 +91,12 @@ def clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -
     document of a repeated key wins; with ``missing="zero"`` NULL and NaN values
     become 0, with ``"drop"`` such rows are removed, with ``"keep"`` they stay.
     """
-    bars = cast_ohlcv(first_documents(raw).drop("oid"), numeric)
+    return clean_documents(parsed_documents(raw), missing, numeric)
+
+
+def clean_documents(docs: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
+    """:func:`clean_bars` over already parsed documents."""
+    bars = cast_ohlcv(first_of_parsed(docs).drop("oid"), numeric)
     if missing == "zero":
         return fill_missing(bars)
     if missing == "drop":
@@ -103,7 +116,7 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
     key, so a hot key is combined map-side; the join is planned by Spark (AQE
     broadcasts the aggregate when it is small and splits skewed partitions).
     """
-    docs = _with_oid(raw)
+    docs = parsed_documents(raw)
     first = (docs.where(F.col("date").isNotNull())
              .groupBy("symbol", "date").agg(F.min("oid").alias("first_oid")))
     missing = F.lit(False)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import day_of_week, month_of_year
+from barsmith.operators import cleaning
 from barsmith.operators.cleaning import OHLCV, clean_bars, first_documents, cast_ohlcv
 from barsmith.spec import FeatureSpec
 
@@ -65,6 +66,31 @@ def training_features(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Data
     return build_features(clean_bars(raw, spec.missing, spec.numeric), spec)
 
 
+def training_features_after(raw: DataFrame, cutoff: date = CUTOFF,
+                            spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Training feature rows dated after ``cutoff``, equal to filtering
+    :func:`training_features` but without windowing the whole history.
+
+    A row's features depend only on its symbol's previous
+    ``spec.max_lookback`` clean rows, so the windows need the rows after the
+    cutoff plus, per symbol, the documents of its last ``max_lookback``
+    distinct dates on or before it. That rank filter runs as a partial
+    window-group limit before the shuffle, so only a bounded tail of each
+    symbol's history is moved, however long the history is.
+    """
+    if spec.missing == "drop":
+        # Dropped rows would make the tail too short; window everything.
+        return after_cutoff(training_features(raw, spec), cutoff)
+    docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
+    recent = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    tail = (docs.where(F.col("date") <= F.lit(cutoff))
+            .withColumn("_rank", F.dense_rank().over(recent))
+            .where(F.col("_rank") <= spec.max_lookback).drop("_rank"))
+    needed = docs.where(F.col("date") > F.lit(cutoff)).unionByName(tail)
+    bars = cleaning.clean_documents(needed, spec.missing, spec.numeric)
+    return after_cutoff(build_features(bars, spec), cutoff)
+
+
 def serving_features(raw: DataFrame, spec: FeatureSpec = FeatureSpec(lag_mode="change", missing="keep")
                      ) -> DataFrame:
     """Serving feature table: deduplicated bars with nothing filled; NaN counts

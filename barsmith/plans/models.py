@@ -146,8 +146,8 @@ def predict_history(spark: SparkSession, data_dir: str, out: str | None = None)
     over the whole history first), publish the scored table and the listing
     as JSON Lines, and return the listing as published."""
     model, spec = saved_gbt(spark, data_dir)
-    rows = features.after_cutoff(
-        features.complete_rows(features.training_features(tables(spark, data_dir).bar_store, spec), spec), CUTOFF)
+    rows = features.complete_rows(
+        features.training_features_after(tables(spark, data_dir).bar_store, CUTOFF, spec), spec)
     scored = modeling.score(model, rows).withColumnRenamed("prediction", "predicted_close")
     root = out or new_run_dir(spark, "predict_history")
     return publish_scored(spark, scored, root)

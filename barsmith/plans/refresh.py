@@ -32,7 +32,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
 
     model, spec = saved_gbt(spark, data_dir)
     raw = store.read(spark)
-    history = features.after_cutoff(features.complete_rows(features.training_features(raw, spec), spec))
+    history = features.complete_rows(features.training_features_after(raw, features.CUTOFF, spec), spec)
     scored = modeling.score(model, history).withColumnRenamed("prediction", "predicted_close")
     publish_scored(spark, scored, root)
 

@@ -52,3 +52,10 @@ def test_quote_scan_reads_only_needed_columns(spark, sf001):
 def test_date_filter_reaches_the_scan(spark, sf001):
     df = tables(spark, sf001).quote_feed.where("symbol = 'KQX'")
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,KQX)]" in plan_text(df)
+
+
+def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
+    text = _physical(features.training_features_after(tables(spark, sf001).bar_store))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    partial_at = text.index("Partial")
+    assert text.rfind("Exchange hashpartitioning(symbol", 0, partial_at) != -1

@@ -51,3 +51,22 @@ def test_appended_ids_are_unique(spark, sf001):
     ingest_jobs.update_store(spark, store, t.watchlist, t.quote_feed)
     all_docs = store.read(spark)
     assert all_docs.select("_id.oid").distinct().count() == all_docs.count()
+
+
+def test_features_after_cutoff_need_only_a_tail(spark, sf001):
+    import os
+    from tests.conftest import data_root
+    folders = [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]
+    for folder in folders:
+        raw = tables(spark, folder).bar_store
+        full = keyed(features.after_cutoff(features.training_features(raw)))
+        tail = keyed(features.training_features_after(raw))
+        assert tail == full
+
+
+def test_features_after_cutoff_with_repeated_tail_dates(spark):
+    from datetime import date
+    rows = store_rows("AAA", [float(i) for i in range(60)], start=date(2023, 10, 2))
+    copies = [((f"z{i:023d}",), s, d, o + 100, h, l, c + 100, v) for i, (_, s, d, o, h, l, c, v) in enumerate(rows[20:45])]
+    raw = store_df(spark, rows + copies)
+    assert keyed(features.training_features_after(raw)) == keyed(features.after_cutoff(features.training_features(raw)))
