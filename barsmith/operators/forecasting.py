@@ -7,10 +7,11 @@ and no shuffle beyond finding the last bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import add_days, day_of_week, month_of_year, seeded_uniform
+from barsmith.operators import cleaning
 from barsmith.operators.cleaning import OHLCV
 from barsmith.spec import FeatureSpec
 
@@ -30,6 +31,19 @@ def latest_bars(bars: DataFrame) -> DataFrame:
             .select("symbol", *[F.col(f"last.{c}").alias(c) for c in ("date", *OHLCV)]))
 
 
+def latest_clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
+    """:func:`latest_bars` of the clean bars, read straight from stored
+    documents: only the documents of each symbol's greatest valid date are
+    deduplicated and cleaned. The rank filter runs as a partial window-group
+    limit before the shuffle, so the rest of the history is never moved."""
+    if missing == "drop":
+        return latest_bars(cleaning.clean_bars(raw, missing, numeric))
+    docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
+    newest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    last = docs.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    return cleaning.clean_documents(last, missing, numeric)
+
+
 def future_dates(latest: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """``horizon`` calendar days after each symbol's last bar, weekends included."""
     return (latest.select("symbol", "date", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))

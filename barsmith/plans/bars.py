@@ -107,7 +107,7 @@ def split_rows(spark: SparkSession, data_dir: str, cutoff: date = features.CUTOF
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.latest_bars(clean_bars(spark, data_dir))
+    return forecasting.latest_clean_bars(tables(spark, data_dir).bar_store)
 
 
 # Exported layout for position-based feature choice: keys first, label last.

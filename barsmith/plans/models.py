@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import round_prices
 from barsmith.operators import baselines, features, forecasting, metrics, modeling, reports
 from barsmith.operators import ingest as ingest_ops
-from barsmith.plans.bars import export_training_features, read_training_features, clean_bars
+from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
 from barsmith.sources import read_json, write_json
 from barsmith.spec import FeatureSpec
@@ -170,7 +170,8 @@ def forecast(spark: SparkSession, data_dir: str, out: str | None = None,
     from each last bar, scored once per future day by the saved model (the
     predictions are not fed back into the path); published as JSON Lines."""
     model, spec = saved_gbt(spark, data_dir)
-    future = forecasting.future_features(forecasting.latest_bars(clean_bars(spark, data_dir)), spec, seed)
+    latest = forecasting.latest_clean_bars(tables(spark, data_dir).bar_store, spec.missing, spec.numeric)
+    future = forecasting.future_features(latest, spec, seed)
     scored = modeling.score(model, future)
     result = scored.select("symbol", "step", "date", "projected_close",
                            round_prices("prediction").alias("predicted_close"))
@@ -190,7 +191,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasti
     """
     model, spec = saved_gbt(spark, data_dir)
     t = tables(spark, data_dir)
-    latest = forecasting.latest_bars(clean_bars(spark, data_dir))
+    latest = forecasting.latest_clean_bars(t.bar_store, spec.missing, spec.numeric)
     scored = modeling.score(model, forecasting.future_features(latest, spec, seed)).select(
         "symbol", "step", "date", "projected_close", F.col("prediction").alias("predicted_close"))
     actual = (ingest_ops.dedupe_quotes(t.quote_feed)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.functions import round_prices
-from barsmith.operators import cleaning, features, forecasting, modeling
+from barsmith.operators import features, forecasting, modeling
 from barsmith.plans.common import tables
 from barsmith.plans.ingest import AS_OF, open_store, update_store
 from barsmith.plans.models import publish_scored, saved_gbt
@@ -36,7 +35,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
     scored = modeling.score(model, history).withColumnRenamed("prediction", "predicted_close")
     publish_scored(spark, scored, root)
 
-    latest = forecasting.latest_bars(cleaning.clean_bars(raw, spec.missing, spec.numeric))
+    latest = forecasting.latest_clean_bars(raw, spec.missing, spec.numeric)
     future = modeling.score(model, forecasting.future_features(latest, spec))
     result = future.select("symbol", "step", "date", "projected_close",
                            round_prices("prediction").alias("predicted_close"))

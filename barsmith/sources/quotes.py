@@ -19,7 +19,7 @@ from barsmith.sources.schemas import QUOTE_FEED_SCHEMA
 
 # provider(symbol, start_date or None for the whole history) -> frame with the
 # vendor's columns Date, Open, High, Low, Close, Volume (others are ignored).
-Provider = Callable[[str, "date | None"], pd.DataFrame]
+Provider = Callable[[str, date | None], pd.DataFrame]
 
 _PROVIDED = "symbol string, Date timestamp_ntz, Open double, High double, Low double, Close double, Volume bigint"
 

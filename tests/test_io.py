@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from barsmith.operators import features
 from barsmith.sources import append_bars, features_schema, read_bars, read_csv, read_json, write_csv, write_json

@@ -1,12 +1,9 @@
 """Laws: features ignore other symbols, input order and later bars; ingest is
 idempotent."""
 
-import random
-from datetime import datetime
-
 from pyspark.sql import functions as F
 
-from barsmith.operators import features, ingest
+from barsmith.operators import features
 from barsmith.plans import ingest as ingest_jobs
 from barsmith.plans.common import tables
 from tests.helpers import store_df, store_rows
@@ -70,3 +67,12 @@ def test_features_after_cutoff_with_repeated_tail_dates(spark):
     copies = [((f"z{i:023d}",), s, d, o + 100, h, l, c + 100, v) for i, (_, s, d, o, h, l, c, v) in enumerate(rows[20:45])]
     raw = store_df(spark, rows + copies)
     assert keyed(features.training_features_after(raw)) == keyed(features.after_cutoff(features.training_features(raw)))
+
+
+def test_latest_clean_bars_equal_latest_of_clean(spark, sf001):
+    import os
+    from barsmith.operators import cleaning, forecasting
+    from tests.conftest import data_root
+    for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
+        raw = tables(spark, folder).bar_store
+        assert keyed(forecasting.latest_clean_bars(raw)) == keyed(forecasting.latest_bars(cleaning.clean_bars(raw)))
