@@ -1,6 +1,7 @@
 """Model jobs on the project tables, checked by their invariants."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,21 @@ def test_forecast_vs_actual(spark, sf001):
     assert checked.count() == got.count()
     assert checked.where(F.col("c") != F.col("actual_close")).count() == 0
     assert got.where(F.abs(F.col("error") - (F.col("predicted_close") - F.col("actual_close"))) > 1e-12).count() == 0
+
+
+def test_daily_refresh_forecasts_from_the_updated_store(spark, sf001, scratch):
+    from barsmith.plans import ingest, refresh
+    fc = refresh.daily_refresh(spark, sf001, out=f"{scratch}/refresh")
+    appended = ingest.update_bars(spark, sf001)  # the same increment, against a fresh store layer
+    stored_last = {r["symbol"]: r["date"] for r in bars.latest_bars(spark, sf001).collect()}
+    new_last = dict(stored_last)
+    for r in appended.groupBy("symbol").agg(F.max("date").alias("d")).collect():
+        candidates = [stored_last.get(r["symbol"]), date.fromisoformat(r["d"])]
+        new_last[r["symbol"]] = max(d for d in candidates if d is not None)
+    first = {r["symbol"]: r["date"] for r in fc.where("step = 1").collect()}
+    assert set(first) == set(new_last)
+    for symbol, day in first.items():
+        assert (day - new_last[symbol]).days == 1
+    assert fc.groupBy("symbol").count().where("count <> 10").count() == 0
+    listing = spark.read.json(f"{scratch}/refresh/predictions")
+    assert listing.count() > 0
