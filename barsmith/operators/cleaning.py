@@ -67,21 +67,22 @@ def parsed_documents(raw: DataFrame) -> DataFrame:
 
 
 
-def first_documents(raw: DataFrame) -> DataFrame:
+def first_documents(raw: DataFrame, values: tuple[str, ...] = OHLCV) -> DataFrame:
     """One stored document per (symbol, valid date): the smallest ``_id.oid``.
 
-    Columns: oid, symbol, date, open, high, low, close, volume (values as stored).
+    Columns: oid, symbol, date and ``values`` (as stored). Carry only the
+    values a consumer needs: they travel through the shuffle.
     """
-    return first_of_parsed(parsed_documents(raw))
+    return first_of_parsed(parsed_documents(raw), values)
 
 
-def first_of_parsed(docs: DataFrame) -> DataFrame:
+def first_of_parsed(docs: DataFrame, values: tuple[str, ...] = OHLCV) -> DataFrame:
     """:func:`first_documents` over already parsed documents."""
     docs = docs.where(F.col("date").isNotNull())
-    kept = F.min_by(F.struct("oid", *OHLCV), "oid").alias("doc")
+    kept = F.min_by(F.struct("oid", *values), "oid").alias("doc")
     return (docs.groupBy("symbol", "date").agg(kept)
             .select(F.col("doc.oid").alias("oid"), "symbol", "date",
-                    *[F.col(f"doc.{c}").alias(c) for c in OHLCV]))
+                    *[F.col(f"doc.{c}").alias(c) for c in values]))
 
 
 def clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
@@ -130,8 +131,8 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def compact_bar_store(raw: DataFrame) -> DataFrame:
+def compact_bar_store(raw: DataFrame, values: tuple[str, ...] = OHLCV) -> DataFrame:
     """The append-only store rewritten as one typed row per (symbol, date),
     keeping the first stored document; values unchanged (NaN and NULL kept).
     Compacting the output again changes nothing."""
-    return first_documents(raw)
+    return first_documents(raw, values)

@@ -67,15 +67,18 @@ def fetch_quotes(quotes: DataFrame, plan: DataFrame, as_of: date | None = AS_OF)
             .select("fetch_id", "symbol", day.alias("date"), *VALUES, "landed_at"))
 
 
-def latest_versions(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(quotes: DataFrame, values: tuple[str, ...] = VALUES) -> DataFrame:
     """One row per (symbol, day): the version from the latest landed file,
-    ties broken by the larger fetch_id. Values copied as landed."""
+    ties broken by the larger fetch_id. ``values`` are copied as landed (carry
+    only what the consumer needs: they travel through the shuffle), followed
+    by fetch_id and landed_at."""
     if "date" not in quotes.columns:
         quotes = quotes.withColumn("date", quote_day())
     version = F.struct("landed_at", "fetch_id")
-    payload = F.struct(*VALUES, "fetch_id", "landed_at", *keep)
+    carried = (*values, "fetch_id", "landed_at")
+    payload = F.struct(*carried)
     return (quotes.groupBy("symbol", "date").agg(F.max_by(payload, version).alias("v"))
-            .select("symbol", "date", *[F.col(f"v.{c}").alias(c) for c in (*VALUES, "fetch_id", "landed_at", *keep)]))
+            .select("symbol", "date", *[F.col(f"v.{c}").alias(c) for c in carried]))
 
 
 def dedupe_quotes(quotes: DataFrame) -> DataFrame:

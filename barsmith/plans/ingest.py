@@ -57,7 +57,8 @@ def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return ingest.stale_stored_bars(cleaning.compact_bar_store(t.bar_store), ingest.dedupe_quotes(t.quote_feed))
+    return ingest.stale_stored_bars(cleaning.compact_bar_store(t.bar_store, values=("close",)),
+                                    ingest.latest_versions(t.quote_feed, values=("Close",)))
 
 
 def quarantine_bad_quotes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
