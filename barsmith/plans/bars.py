@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import cleaning, features, forecasting
 from barsmith.operators.modeling import features_by_position as choose_by_position
-from barsmith.plans.common import publish_parquet, tables
+from barsmith.plans.common import tables
 from barsmith.sources import features_schema, read_csv, write_csv
+from barsmith.sources.versioned import commit_version
 from barsmith.spec import FeatureSpec
 from barsmith.workspace import new_run_dir
 
@@ -29,10 +30,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the documents cleaning drops or alters, with reasons, to a side
-    table (the store itself is untouched) and return that table."""
+    """Publish the documents cleaning drops or alters, with reasons, as a side
+    table under ``out`` (a new current version; the store itself is
+    untouched) and return it."""
     flagged = cleaning.quarantine_bad_bars(tables(spark, data_dir).bar_store)
-    return publish_parquet(spark, flagged, out or new_run_dir(spark, "quarantine_bad_bars"))
+    return commit_version(spark, flagged, out or new_run_dir(spark, "quarantine_bad_bars"))
 
 
 def compact_bar_store(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -45,7 +47,6 @@ def compact_bar_store(spark: SparkSession, data_dir: str, table_root: str | None
     so each task writes one ordered run per year however the symbols are
     skewed.
     """
-    from barsmith.sources.versioned import commit_version
     compacted = cleaning.compact_bar_store(tables(spark, data_dir).bar_store)
     laid_out = (compacted.withColumn("year", F.year("date"))
                 .repartitionByRange("year", "symbol")

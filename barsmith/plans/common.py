@@ -11,8 +11,9 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def publish_parquet(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a table and return the written table, so later steps
-    read the published rows instead of recomputing their lineage."""
-    df.write.mode(mode).parquet(path)
+def publish_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` (which must not exist) and
+    return the written table, so later steps read the published rows instead
+    of recomputing their lineage."""
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -13,6 +13,7 @@ from barsmith.operators import cleaning, ingest
 from barsmith.plans.common import publish_parquet, tables
 from barsmith.sources.bar_store import append_bars, create_append_location, read_bars
 from barsmith.sources.schemas import NEW_BARS_SCHEMA
+from barsmith.sources.versioned import commit_version
 from barsmith.workspace import new_run_dir
 
 AS_OF = ingest.AS_OF
@@ -62,10 +63,11 @@ def stale_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_quotes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the landed rows that fail validation to a side table (the landed
-    files are untouched) and return it."""
+    """Publish the landed rows that fail validation as a side table under
+    ``out`` (a new current version; the landed files are untouched) and
+    return it."""
     flagged = ingest.quarantine_bad_quotes(tables(spark, data_dir).quote_feed)
-    return publish_parquet(spark, flagged, out or new_run_dir(spark, "quarantine_bad_quotes"))
+    return commit_version(spark, flagged, out or new_run_dir(spark, "quarantine_bad_quotes"))
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def update_store(spark: SparkSession, store: BarStore, watchlist: DataFrame, quo
     rows = ingest.new_bars(quotes, plan, as_of)
     stamp = datetime.now(timezone.utc)
     staged_path = staging or new_run_dir(spark, "ingest_staging")
-    staged = publish_parquet(spark, with_document_ids(rows, stamp), staged_path, mode="errorifexists")
+    staged = publish_parquet(spark, with_document_ids(rows, stamp), staged_path)
     if staged.limit(1).count() > 0:
         append_bars(staged, store.appends)
     appended = staged.drop("_id")

@@ -22,7 +22,7 @@ from barsmith.operators import baselines, features, forecasting, metrics, modeli
 from barsmith.operators import ingest as ingest_ops
 from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
-from barsmith.sources import read_json, write_json
+from barsmith.sources.versioned import commit_version
 from barsmith.spec import FeatureSpec
 from barsmith.workspace import new_run_dir, session_dir
 
@@ -154,21 +154,21 @@ def predict_history(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def publish_scored(spark: SparkSession, scored: DataFrame, root: str) -> DataFrame:
-    """Write the scored table and the prediction listing (JSON Lines,
-    overwriting) and return the listing as published. The listing is derived
-    from the written scored table, so features and scoring run once."""
-    write_json(scored, f"{root}/scored")
-    written = read_json(spark, f"{root}/scored", scored.schema)
+    """Publish the scored table and the prediction listing as JSON Lines
+    (``root``/scored and ``root``/predictions; each run replaces the current
+    version) and return the listing as published. The listing is derived from
+    the written scored table, so features and scoring run once."""
+    written = commit_version(spark, scored, f"{root}/scored", fmt="json")
     listing = reports.list_predictions(written, prediction="predicted_close")
-    write_json(listing, f"{root}/predictions")
-    return read_json(spark, f"{root}/predictions", listing.schema)
+    return commit_version(spark, listing, f"{root}/predictions", fmt="json")
 
 
 def forecast(spark: SparkSession, data_dir: str, out: str | None = None,
              seed: int = forecasting.SEED) -> DataFrame:
     """Ten-day forecast for every symbol in one pass: the seeded price path
     from each last bar, scored once per future day by the saved model (the
-    predictions are not fed back into the path); published as JSON Lines."""
+    predictions are not fed back into the path); published as JSON Lines
+    under ``out``, replacing the current forecast there."""
     model, spec = saved_gbt(spark, data_dir)
     latest = forecasting.latest_clean_bars(tables(spark, data_dir).bar_store, spec.missing, spec.numeric)
     future = forecasting.future_features(latest, spec, seed)
@@ -176,8 +176,7 @@ def forecast(spark: SparkSession, data_dir: str, out: str | None = None,
     result = scored.select("symbol", "step", "date", "projected_close",
                            round_prices("prediction").alias("predicted_close"))
     path = out or f"{new_run_dir(spark, 'forecast')}/forecast"
-    write_json(result, path)
-    return read_json(spark, path, result.schema)
+    return commit_version(spark, result, path, fmt="json")
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasting.SEED) -> DataFrame:

@@ -11,7 +11,7 @@ from barsmith.operators import features, forecasting, modeling
 from barsmith.plans.common import tables
 from barsmith.plans.ingest import AS_OF, open_store, update_store
 from barsmith.plans.models import publish_scored, saved_gbt
-from barsmith.sources import read_json, write_json
+from barsmith.sources.versioned import commit_version
 from barsmith.workspace import new_run_dir
 
 
@@ -20,9 +20,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
     history, score the bars after the cutoff with the saved model and publish a
     fresh ten-day forecast from each symbol's new last bar.
 
-    Publishes ``scored``, ``predictions`` and ``forecast`` (JSON Lines) under
-    ``out`` and returns the forecast: symbol, step, date, projected_close,
-    predicted_close.
+    Publishes ``scored``, ``predictions`` and ``forecast`` (JSON Lines, each a
+    new current version) under ``out`` and returns the forecast: symbol, step,
+    date, projected_close, predicted_close.
     """
     t = tables(spark, data_dir)
     root = out or new_run_dir(spark, "daily_refresh")
@@ -39,5 +39,4 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
     future = modeling.score(model, forecasting.future_features(latest, spec))
     result = future.select("symbol", "step", "date", "projected_close",
                            round_prices("prediction").alias("predicted_close"))
-    write_json(result, f"{root}/forecast")
-    return read_json(spark, f"{root}/forecast", result.schema).orderBy("symbol", "step")
+    return commit_version(spark, result, f"{root}/forecast", fmt="json")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.operators import features
 from barsmith.sources import append_bars, features_schema, read_bars, read_csv, read_json, write_csv, write_json
@@ -25,7 +26,8 @@ def test_feature_csv_round_trip(spark, scratch):
 def test_json_round_trip_and_missing(spark, scratch):
     df = spark.createDataFrame([("AAA", date(2024, 1, 2), 1.5)], "symbol string, date date, v double")
     write_json(df, f"{scratch}/j")
-    write_json(df, f"{scratch}/j")  # overwrites
+    with pytest.raises(Exception):
+        write_json(df, f"{scratch}/j")  # an existing path is never replaced in place
     assert read_json(spark, f"{scratch}/j", df.schema).collect() == df.collect()
     assert read_json(spark, f"{scratch}/none", df.schema, missing_ok=True).count() == 0
     with pytest.raises(Exception):
@@ -40,6 +42,14 @@ def test_append_then_read_store(spark, scratch):
     assert read_bars(spark, f"{scratch}/appends").count() == 3
 
 
+def test_json_versions(spark, scratch):
+    df = spark.createDataFrame([("AAA", date(2024, 1, 2), 1.5)], "symbol string, date date, v double")
+    commit_version(spark, df, f"{scratch}/pub", fmt="json")
+    newer = df.withColumn("v", F.lit(2.5))
+    commit_version(spark, newer, f"{scratch}/pub", fmt="json")
+    assert read_current(spark, f"{scratch}/pub", df.schema).collect() == newer.collect()
+
+
 def test_versions_replace_after_success(spark, scratch):
     one = spark.createDataFrame([(1,)], "x int")
     two = spark.createDataFrame([(2,), (3,)], "x int")

@@ -107,5 +107,5 @@ def test_daily_refresh_forecasts_from_the_updated_store(spark, sf001, scratch):
     for symbol, day in first.items():
         assert (day - new_last[symbol]).days == 1
     assert fc.groupBy("symbol").count().where("count <> 10").count() == 0
-    listing = spark.read.json(f"{scratch}/refresh/predictions")
-    assert listing.count() > 0
+    from barsmith.sources.versioned import read_current
+    assert read_current(spark, f"{scratch}/refresh/predictions").count() > 0
