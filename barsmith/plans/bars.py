@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsmith.operators import cleaning, features, forecasting
 from barsmith.operators.modeling import features_by_position as choose_by_position
@@ -111,9 +112,16 @@ def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.latest_clean_bars(tables(spark, data_dir).bar_store)
 
 
-# Exported layout for position-based feature choice: keys first, label last.
+def positional_layout(spec: FeatureSpec = TRAINING) -> T.StructType:
+    """Exported layout for choosing features by position: keys first, the
+    model inputs in order, the label last."""
+    by_name = {f.name: f for f in features_schema(spec).fields}
+    return T.StructType([by_name[c] for c in ("symbol", "date", *spec.feature_columns, "close")])
+
+
 def export_positional_features(spark: SparkSession, data_dir: str, out: str | None = None,
                                spec: FeatureSpec = TRAINING) -> str:
+    """Write the training features as CSV in :func:`positional_layout`."""
     path = out or new_run_dir(spark, "positional_features_csv")
     table = training_feature_table(spark, data_dir, spec)
     write_csv(table.select("symbol", "date", *spec.feature_columns, "close"), path)
@@ -126,11 +134,7 @@ def features_by_position(spark: SparkSession, data_dir: str, out: str | None = N
     choice is validated, so a layout that would slip the label or a text
     column into the features is rejected. Returns the complete rows as
     (symbol, date, features, label)."""
-    from pyspark.sql import types as T
-    schema = features_schema(TRAINING)
-    by_name = {f.name: f for f in schema.fields}
-    layout = T.StructType([by_name[c] for c in ("symbol", "date", *TRAINING.feature_columns, "close")])
-    exported = read_csv(spark, export_positional_features(spark, data_dir, out), layout)
+    exported = read_csv(spark, export_positional_features(spark, data_dir, out), positional_layout())
     chosen = choose_by_position(exported.schema)
     ok = F.lit(True)
     for c in chosen:
