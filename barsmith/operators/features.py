@@ -66,37 +66,60 @@ def training_features(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Data
     return build_features(clean_bars(raw, spec.missing, spec.numeric), spec)
 
 
+def history_tail(raw: DataFrame, cutoff: date, rows: int) -> DataFrame:
+    """Parsed stored documents needed to window the bars after ``cutoff``:
+    those dated after it plus, per symbol, the documents of its last ``rows``
+    distinct valid dates on or before it.
+
+    The tail start of each symbol comes from its distinct (symbol, date)
+    pairs: a narrow two-column aggregate that collapses repeated documents
+    map-side, then a row-number limit over distinct days (bounded by the
+    calendar). The documents are then joined to that one-row-per-symbol table
+    (broadcast once its measured size is small), so only the tail and the
+    rows after the cutoff go on to deduplication and windowing.
+    """
+    docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
+    before = docs.where(F.col("date") <= F.lit(cutoff))
+    recent = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    starts = (before.select("symbol", "date").distinct()
+              .withColumn("_n", F.row_number().over(recent)).where(F.col("_n") <= rows)
+              .groupBy("symbol").agg(F.min("date").alias("_tail_start")))
+    tail = (before.join(starts, "symbol", "inner")
+            .where(F.col("date") >= F.col("_tail_start")).drop("_tail_start"))
+    return docs.where(F.col("date") > F.lit(cutoff)).unionByName(tail)
+
+
 def training_features_after(raw: DataFrame, cutoff: date = CUTOFF,
                             spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Training feature rows dated after ``cutoff``, equal to filtering
-    :func:`training_features` but without windowing the whole history.
-
-    A row's features depend only on its symbol's previous
-    ``spec.max_lookback`` clean rows, so the windows need the rows after the
-    cutoff plus, per symbol, the documents of its last ``max_lookback``
-    distinct dates on or before it. That rank filter runs as a partial
-    window-group limit before the shuffle, so only a bounded tail of each
-    symbol's history is moved, however long the history is.
-    """
+    :func:`training_features` but without windowing the whole history: a
+    row's features depend only on its symbol's previous ``spec.max_lookback``
+    clean rows (see :func:`history_tail`)."""
     if spec.missing == "drop":
         # Dropped rows would make the tail too short; window everything.
         return after_cutoff(training_features(raw, spec), cutoff)
-    docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
-    recent = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    tail = (docs.where(F.col("date") <= F.lit(cutoff))
-            .withColumn("_rank", F.dense_rank().over(recent))
-            .where(F.col("_rank") <= spec.max_lookback).drop("_rank"))
-    needed = docs.where(F.col("date") > F.lit(cutoff)).unionByName(tail)
-    bars = cleaning.clean_documents(needed, spec.missing, spec.numeric)
+    bars = cleaning.clean_documents(history_tail(raw, cutoff, spec.max_lookback), spec.missing, spec.numeric)
     return after_cutoff(build_features(bars, spec), cutoff)
 
 
+def serving_features_after(raw: DataFrame, cutoff: date = CUTOFF,
+                           spec: FeatureSpec = FeatureSpec(lag_mode="change", missing="keep")) -> DataFrame:
+    """:func:`serving_features` rows dated after ``cutoff``, windowing only the
+    rows after it and each symbol's last ``spec.max_lookback`` stored dates."""
+    docs = cleaning.first_of_parsed(history_tail(raw, cutoff, spec.max_lookback))
+    return after_cutoff(_serving_from_documents(docs, spec), cutoff)
+
+
 def serving_features(raw: DataFrame, spec: FeatureSpec = FeatureSpec(lag_mode="change", missing="keep")
                      ) -> DataFrame:
     """Serving feature table: deduplicated bars with nothing filled; NaN counts
     as missing, averages use the non-missing closes of the frame and change
     lags are NULL when either close is missing. Windows see the whole history."""
-    bars = cast_ohlcv(first_documents(raw).drop("oid"), spec.numeric)
+    return _serving_from_documents(first_documents(raw), spec)
+
+
+def _serving_from_documents(docs: DataFrame, spec: FeatureSpec) -> DataFrame:
+    bars = cast_ohlcv(docs.drop("oid"), spec.numeric)
     bars = bars.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in OHLCV})
     return build_features(bars, spec)
 

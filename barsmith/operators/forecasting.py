@@ -7,7 +7,7 @@ and no shuffle beyond finding the last bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import add_days, day_of_week, month_of_year, seeded_uniform
@@ -33,14 +33,15 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 
 def latest_clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
     """:func:`latest_bars` of the clean bars, read straight from stored
-    documents: only the documents of each symbol's greatest valid date are
-    deduplicated and cleaned. The rank filter runs as a partial window-group
-    limit before the shuffle, so the rest of the history is never moved."""
+    documents: each symbol's greatest valid date comes from a partial
+    ``max`` aggregate, and only the documents of that date (joined to the
+    one-row-per-symbol result, broadcast once its measured size is small) are
+    deduplicated and cleaned; the rest of the history is never shuffled."""
     if missing == "drop":
         return latest_bars(cleaning.clean_bars(raw, missing, numeric))
     docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
-    newest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    last = docs.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    newest = docs.groupBy("symbol").agg(F.max("date").alias("date"))
+    last = docs.join(newest, ["symbol", "date"], "left_semi")
     return cleaning.clean_documents(last, missing, numeric)
 
 

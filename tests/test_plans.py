@@ -56,6 +56,7 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 
 def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
     text = _physical(features.training_features_after(tables(spark, sf001).bar_store))
+    # The tail start is ranked over distinct (symbol, date) pairs with a
+    # partial limit; repeated documents never enter that window.
     assert "WindowGroupLimit" in text and "Partial" in text
-    partial_at = text.index("Partial")
-    assert text.rfind("Exchange hashpartitioning(symbol", 0, partial_at) != -1
+    assert "row_number()" in text and "dense_rank" not in text

@@ -76,3 +76,11 @@ def test_latest_clean_bars_equal_latest_of_clean(spark, sf001):
     for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
         raw = tables(spark, folder).bar_store
         assert keyed(forecasting.latest_clean_bars(raw)) == keyed(forecasting.latest_bars(cleaning.clean_bars(raw)))
+
+
+def test_serving_features_after_cutoff_need_only_a_tail(spark, sf001):
+    import os
+    from tests.conftest import data_root
+    for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
+        raw = tables(spark, folder).bar_store
+        assert keyed(features.serving_features_after(raw)) == keyed(features.after_cutoff(features.serving_features(raw)))
