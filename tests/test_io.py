@@ -59,3 +59,11 @@ def test_versions_replace_after_success(spark, scratch):
     assert current_path(spark, f"{scratch}/t") != first
     assert sorted(r["x"] for r in read_current(spark, f"{scratch}/t").collect()) == [2, 3]
     assert spark.read.parquet(first).count() == 1  # the previous version stays readable
+
+
+def test_command_line_jobs_are_dataframe_jobs():
+    from barsmith.__main__ import jobs
+    found = jobs()
+    for name in ("clean_bars", "training_features", "update_bars", "train_gbt", "forecast", "daily_refresh"):
+        assert name in found
+    assert "open_store" not in found and "export_training_features" not in found
