@@ -113,20 +113,21 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
     'bad_date', then 'duplicate' (a smaller oid holds the same key), then
     'missing_value' (a NULL or NaN value).
 
-    The smallest oid per key comes from a partial aggregate joined back on the
-    key, so a hot key is combined map-side; the join is planned by Spark (AQE
-    broadcasts the aggregate when it is small and splits skewed partitions).
+    The first oid of each key comes from a partial aggregate (repeated
+    documents combine map-side) and is matched back on the document id, which
+    is unique, so the join spreads evenly however skewed the keys are.
     """
-    docs = parsed_documents(raw)
-    first = (docs.where(F.col("date").isNotNull())
-             .groupBy("symbol", "date").agg(F.min("oid").alias("first_oid")))
     missing = F.lit(False)
     for c in OHLCV:
         missing = missing | F.col(c).isNull() | F.isnan(F.col(c))
+    docs = parsed_documents(raw).select("oid", "symbol", "raw_date", "date", missing.alias("missing"))
+    firsts = (docs.where(F.col("date").isNotNull())
+              .groupBy("symbol", "date").agg(F.min("oid").alias("oid"))
+              .select("oid", F.lit(True).alias("first")))
     reason = (F.when(F.col("date").isNull(), "bad_date")
-              .when(F.col("oid") != F.col("first_oid"), "duplicate")
-              .when(missing, "missing_value"))
-    return (docs.join(first, ["symbol", "date"], "left")
+              .when(F.col("first").isNull(), "duplicate")
+              .when(F.col("missing"), "missing_value"))
+    return (docs.join(firsts, "oid", "left")
             .select("oid", "symbol", "raw_date", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
