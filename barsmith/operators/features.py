@@ -71,22 +71,22 @@ def history_tail(raw: DataFrame, cutoff: date, rows: int) -> DataFrame:
     those dated after it plus, per symbol, the documents of its last ``rows``
     distinct valid dates on or before it.
 
-    The tail start of each symbol comes from its distinct (symbol, date)
-    pairs: a narrow two-column aggregate that collapses repeated documents
-    map-side, then a row-number limit over distinct days (bounded by the
-    calendar). The documents are then joined to that one-row-per-symbol table
-    (broadcast once its measured size is small), so only the tail and the
-    rows after the cutoff go on to deduplication and windowing.
+    Each symbol's tail start is the ``rows``-th latest of its distinct dates,
+    taken from one partial aggregate over the (symbol, date) columns: a set of
+    dates per symbol, at most one entry per calendar day, so it is bounded
+    however many documents repeat a day. The documents are then joined to
+    that one-row-per-symbol table (broadcast once its measured size is
+    small), so only the tail and the rows after the cutoff go on to
+    deduplication and windowing.
     """
     docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
-    before = docs.where(F.col("date") <= F.lit(cutoff))
-    recent = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    starts = (before.select("symbol", "date").distinct()
-              .withColumn("_n", F.row_number().over(recent)).where(F.col("_n") <= rows)
-              .groupBy("symbol").agg(F.min("date").alias("_tail_start")))
-    tail = (before.join(starts, "symbol", "inner")
-            .where(F.col("date") >= F.col("_tail_start")).drop("_tail_start"))
-    return docs.where(F.col("date") > F.lit(cutoff)).unionByName(tail)
+    days = F.sort_array(F.collect_set("date"), asc=False)
+    starts = (docs.where(F.col("date") <= F.lit(cutoff)).groupBy("symbol").agg(days.alias("_days"))
+              .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(rows)),
+                                           F.array_min("_days")).alias("_tail_start")))
+    # One pass over the documents: rows after the cutoff, or in the tail.
+    keep = (F.col("date") > F.lit(cutoff)) | (F.col("date") >= F.col("_tail_start"))
+    return docs.join(starts, "symbol", "left").where(keep).drop("_tail_start")
 
 
 def training_features_after(raw: DataFrame, cutoff: date = CUTOFF,

@@ -56,7 +56,7 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 
 def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
     text = _physical(features.training_features_after(tables(spark, sf001).bar_store))
-    # The tail start is ranked over distinct (symbol, date) pairs with a
-    # partial limit; repeated documents never enter that window.
-    assert "WindowGroupLimit" in text and "Partial" in text
-    assert "row_number()" in text and "dense_rank" not in text
+    # Tail starts come from a partial per-symbol aggregate over the dates
+    # (combined map-side); no window runs over the raw documents.
+    assert "partial_collect_set" in text
+    assert "dense_rank" not in text and "row_number" not in text
