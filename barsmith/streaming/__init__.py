@@ -1,5 +1,5 @@
 """Restartable streaming ingest over landed quote files."""
 
-from barsmith.streaming.ingest import apply_files, initial_state, run_stream_ingest, StreamIngest
+from barsmith.streaming.ingest import apply_files, initial_state, stream_bars, StreamIngest
 
-__all__ = ["apply_files", "initial_state", "run_stream_ingest", "StreamIngest"]
+__all__ = ["apply_files", "initial_state", "stream_bars", "StreamIngest"]

@@ -144,7 +144,7 @@ class StreamIngest:
         return self.latest_state(spark).where(F.col("inserted") > 0).select("symbol", "inserted", "last_date")
 
 
-def run_stream_ingest(spark: SparkSession, landing: str, watchlist: DataFrame, raw_store: DataFrame,
+def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_store: DataFrame,
                       target: StreamIngest, max_files_per_trigger: int | None = None,
                       timeout_seconds: float | None = None) -> StreamIngest:
     """Process every landed file available now, then stop.
