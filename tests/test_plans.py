@@ -49,11 +49,16 @@ def test_quote_scan_reads_only_needed_columns(spark, sf001):
     assert "source_file" not in text and "Adj_Close" not in text
 
 
-def test_date_filter_reaches_the_scan(spark, sf001):
+def test_symbol_filter_reaches_the_scan(spark, sf001):
     df = tables(spark, sf001).quote_feed.where("symbol = 'KQX'")
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,KQX)]" in plan_text(df)
 
 
+def test_run_date_bound_reaches_the_quote_scan(spark, sf001):
+    text = plan_text(ingest.fetch_quotes(spark, sf001))
+    assert "LessThan(Date,2025-01-01T00:00)" in text
+
+
 def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
     text = _physical(features.training_features_after(tables(spark, sf001).bar_store))
     # Tail starts come from a partial per-symbol aggregate over the dates
