@@ -34,6 +34,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or publish its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="barsmith", description="Run a barsmith job.")
     parser.add_argument("job", choices=sorted(available))

@@ -25,6 +25,7 @@ def parse_dates(c: Column | str) -> Column:
 
 
 def format_dates(c: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(_col(c), DATE_FORMAT)
 
 
@@ -39,8 +40,10 @@ def iso_day_of_week(c: Column | str) -> Column:
 
 
 def month_of_year(c: Column | str) -> Column:
+    """Month, 1 to 12."""
     return F.month(_col(c))
 
 
 def add_days(c: Column | str, days: Column | int) -> Column:
+    """The date ``days`` calendar days later."""
     return F.date_add(_col(c), days if isinstance(days, Column) else F.lit(days))

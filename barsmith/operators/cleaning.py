@@ -23,6 +23,7 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
 
 
 def drop_store_id(df: DataFrame) -> DataFrame:
+    """Drop the store-assigned document id."""
     return df.drop("_id")
 
 
@@ -45,6 +46,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def nan_to_null(c: str) -> Column:
+    """The column with NaN turned into NULL."""
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 

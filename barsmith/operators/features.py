@@ -25,6 +25,7 @@ KEYS = ("symbol", "date")
 
 
 def symbol_window() -> Window:
+    """Each symbol's rows in date order: the frame of every window feature."""
     return Window.partitionBy("symbol").orderBy("date")
 
 
@@ -49,6 +50,7 @@ def lag_columns(spec: FeatureSpec, close: Column | None = None) -> list[Column]:
 
 
 def calendar_columns() -> list[Column]:
+    """Day of week (1 = Sunday) and month of the bar's date."""
     return [day_of_week("date").alias("day_of_week"), month_of_year("date").alias("month")]
 
 
@@ -146,23 +148,27 @@ def complete_rows(features: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def moving_averages(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """symbol, date, close and the trailing averages of the clean bars."""
     bars = clean_bars(raw, spec.missing, spec.numeric)
     return bars.select("symbol", "date", "close", *moving_average_columns(spec))
 
 
 def lag_levels(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """symbol, date, close and the closes k rows earlier."""
     bars = clean_bars(raw, spec.missing, spec.numeric)
     return bars.select("symbol", "date", "close", *lag_columns(FeatureSpec(
         spec.windows, spec.lags, "level", spec.missing, spec.numeric)))
 
 
 def lag_changes(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """symbol, date, close and the change in close over k rows."""
     bars = clean_bars(raw, spec.missing, spec.numeric)
     return bars.select("symbol", "date", "close", *lag_columns(FeatureSpec(
         spec.windows, spec.lags, "change", spec.missing, spec.numeric)))
 
 
 def after_cutoff(df: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """Rows dated strictly after ``cutoff``."""
     return df.where(F.col("date") > F.lit(cutoff))
 
 
@@ -182,4 +188,5 @@ def assemble_features(features: DataFrame, spec: FeatureSpec = FeatureSpec()) ->
 
 
 def split_rows(features: DataFrame, spec: FeatureSpec = FeatureSpec(), cutoff: date = CUTOFF) -> DataFrame:
+    """(symbol, date, split) of the complete feature rows."""
     return time_split(complete_rows(features, spec), cutoff).select("symbol", "date", "split")

@@ -23,6 +23,7 @@ VALUES = ("Open", "High", "Low", "Close", "Volume")
 
 
 def quote_day(c: str = "Date") -> Column:
+    """The trading day of a landed quote's timestamp."""
     return F.to_date(F.col(c))
 
 

@@ -58,6 +58,8 @@ def compact_bar_store(spark: SparkSession, data_dir: str, table_root: str | None
 
 
 def training_feature_table(spark: SparkSession, data_dir: str, spec: FeatureSpec = TRAINING) -> DataFrame:
+    """The training feature table computed from the store (no export): clean bars,
+    calendar fields, 5/10/20-row averages and six lagged closes per symbol."""
     return features.training_features(tables(spark, data_dir).bar_store, spec)
 
 
@@ -81,34 +83,46 @@ def training_features(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving features over each symbol's whole history: nothing filled (NaN counts as
+    missing), averages of the present closes, price changes over 1 to 14 rows."""
     return features.serving_features(tables(spark, data_dir).bar_store)
 
 
 def serving_features_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served features as computed when dates are filtered to after the cutoff before
+    windowing: 32-bit values, change lags, incomplete warm-up rows dropped."""
     return features.serving_features_restart(tables(spark, data_dir).bar_store)
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 5-, 10- and 20-row mean close per symbol and day over the clean history."""
     return features.moving_averages(tables(spark, data_dir).bar_store)
 
 
 def lag_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close 1, 2, 3, 5, 7 and 14 trading rows earlier per symbol and day."""
     return features.lag_levels(tables(spark, data_dir).bar_store)
 
 
 def lag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in close over 1, 2, 3, 5, 7 and 14 trading rows per symbol and day."""
     return features.lag_changes(tables(spark, data_dir).bar_store)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows: the 15 feature values of each complete training row in model
+    order, with close as label."""
     return features.assemble_features(training_feature_table(spark, data_dir))
 
 
 def split_rows(spark: SparkSession, data_dir: str, cutoff: date = features.CUTOFF) -> DataFrame:
+    """Train/test membership of every model input row, split at the cutoff (a bar on the
+    cutoff is train)."""
     return features.split_rows(training_feature_table(spark, data_dir), TRAINING, cutoff)
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent clean bar of every symbol, which seeds the forecast."""
     return forecasting.latest_clean_bars(tables(spark, data_dir).bar_store)
 
 

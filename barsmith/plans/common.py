@@ -8,6 +8,7 @@ from barsmith.sources import Tables
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The project's tables in ``data_dir``, each read with its declared schema."""
     return Tables(spark, data_dir)
 
 

@@ -20,43 +20,58 @@ AS_OF = ingest.AS_OF
 
 
 def latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-water mark of the store: each stored symbol's latest valid bar date."""
     return ingest.latest_dates(tables(spark, data_dir).bar_store)
 
 
 def fetch_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """First day to request per active watched symbol (the day after its mark, or NULL
+    for a full load); symbols already up to ``as_of`` are absent."""
     t = tables(spark, data_dir)
     return ingest.fetch_plan(t.watchlist, ingest.latest_dates(t.bar_store), as_of)
 
 
 def symbols_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active watched symbols with no usable stored history, which need a full-history
+    load."""
     t = tables(spark, data_dir)
     return ingest.symbols_to_backfill(t.watchlist, ingest.latest_dates(t.bar_store))
 
 
 def fetch_quotes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Landed quote rows the fetch plan asks for, from each planned symbol's start date
+    up to ``as_of``; repeats kept."""
     t = tables(spark, data_dir)
     return ingest.fetch_quotes(t.quote_feed, fetch_plan(spark, data_dir, as_of), as_of)
 
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest landed version of every (symbol, day) across all landed files."""
     return ingest.dedupe_quotes(tables(spark, data_dir).quote_feed)
 
 
 def skipped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active symbol, landed quotes dated on or before its stored mark, which an
+    increment never picks up."""
     t = tables(spark, data_dir)
     return ingest.skipped_quotes(t.quote_feed, t.watchlist, ingest.latest_dates(t.bar_store))
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest monitoring per symbol: fetch runs by outcome, the last good run and the
+    quote rows and days they landed."""
     t = tables(spark, data_dir)
     return ingest.fetch_outcomes(t.fetch_runs, t.quote_feed)
 
 
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated quotes: symbol-days whose landed deliveries disagree on the close."""
     return ingest.conflicting_quotes(tables(spark, data_dir).quote_feed)
 
 
 def stale_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored closes that differ from the latest landed close of the same symbol and
+    day, corrections an increment never applies."""
     t = tables(spark, data_dir)
     return ingest.stale_stored_bars(cleaning.compact_bar_store(t.bar_store, values=("close",)),
                                     ingest.latest_versions(t.quote_feed, values=("Close",)))

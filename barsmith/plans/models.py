@@ -123,6 +123,7 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the single fitted boosted-tree model, reported per symbol."""
     return metrics.regression_metrics(score_test_split(spark, data_dir), by=["symbol"])
 
 

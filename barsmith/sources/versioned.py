@@ -67,6 +67,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def current_path(spark: SparkSession, root: str) -> str:
+    """Folder of the current version of ``root``."""
     return current_version(spark, root)[0]
 
 

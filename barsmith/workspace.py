@@ -18,6 +18,8 @@ _SUBDIR = "barsmith"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (setting a temporary one only for a local session
+    without one)."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
@@ -33,6 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
+    """The folder all barsmith outputs of this session go under."""
     return f"{checkpoint_root(spark).rstrip('/')}/{_SUBDIR}"
 
 
