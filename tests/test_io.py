@@ -67,3 +67,13 @@ def test_command_line_jobs_are_dataframe_jobs():
     for name in ("clean_bars", "training_features", "update_bars", "train_gbt", "forecast", "daily_refresh"):
         assert name in found
     assert "open_store" not in found and "export_training_features" not in found
+
+
+def test_outputs_go_under_the_session_checkpoint_folder(spark):
+    from barsmith.workspace import checkpoint_root, new_run_dir, session_dir, work_root
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    assert work_root(spark).startswith(root)
+    a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert a != b and a.startswith(work_root(spark))
+    assert spark.sparkContext.applicationId in session_dir(spark, "models")
