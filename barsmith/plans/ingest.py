@@ -8,15 +8,17 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from barsmith.operators import cleaning, ingest
 from barsmith.plans.common import publish_parquet, tables
 from barsmith.sources.bar_store import append_bars, create_append_location, read_bars
 from barsmith.sources.schemas import NEW_BARS_SCHEMA
-from barsmith.sources.versioned import commit_version
+from barsmith.sources.versioned import commit_version, read_current
 from barsmith.workspace import new_run_dir
 
 AS_OF = ingest.AS_OF
+MARKS_SCHEMA = "symbol string, last_date date"
 
 
 def latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +90,49 @@ def quarantine_bad_quotes(spark: SparkSession, data_dir: str, out: str | None =
 @dataclass(frozen=True)
 class BarStore:
     """A bar store read as one table: read-only base locations plus the
-    location new bars are appended to."""
+    location new bars are appended to.
+
+    ``marks`` optionally names a versioned table of each symbol's high-water
+    mark (symbol, last_date) that ingests keep in step with their appends, so
+    a daily run reads one row per symbol instead of scanning the whole
+    store's dates. It assumes these ingests are the store's only writers.
+    """
 
     base: tuple[str, ...]
     appends: str
+    marks: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_bars(spark, [*self.base, self.appends])
 
-
-def open_store(spark: SparkSession, data_dir: str, appends: str | None = None) -> BarStore:
-    """The project's bar store with a fresh append location (or ``appends``)."""
+    def latest_dates(self, spark: SparkSession) -> DataFrame:
+        """Each stored symbol's mark: from the marks table when one is kept
+        (bootstrapped from a store scan the first time), else from a scan."""
+        if self.marks is None:
+            return ingest.latest_dates(self.read(spark))
+        try:
+            return read_current(spark, self.marks, MARKS_SCHEMA)
+        except (FileNotFoundError, AnalysisException) as err:
+            if isinstance(err, AnalysisException) and "PATH_NOT_FOUND" not in str(err):
+                raise
+            return commit_version(spark, ingest.latest_dates(self.read(spark)), self.marks)
+
+    def advance_marks(self, spark: SparkSession, marks: DataFrame, appended: DataFrame) -> None:
+        """Publish the marks raised by the appended bars (a new version)."""
+        if self.marks is None:
+            return
+        new = appended.select("symbol", F.to_date("date").alias("last_date"))
+        raised = marks.unionByName(new).groupBy("symbol").agg(F.max("last_date").alias("last_date"))
+        commit_version(spark, raised, self.marks)
+
+
+def open_store(spark: SparkSession, data_dir: str, appends: str | None = None,
+               marks: str | None = None) -> BarStore:
+    """The project's bar store with a fresh append location (or ``appends``),
+    optionally keeping a marks table at ``marks``."""
     location = appends or f"{new_run_dir(spark, 'bar_store')}/appends"
     create_append_location(spark, location)
-    return BarStore((tables(spark, data_dir).path("bar_store"),), location)
+    return BarStore((tables(spark, data_dir).path("bar_store"),), location, marks)
 
 
 def with_document_ids(bars: DataFrame, run_stamp: datetime) -> DataFrame:
@@ -129,15 +160,16 @@ def update_store(spark: SparkSession, store: BarStore, watchlist: DataFrame, quo
     plan re-evaluated after the append would see the new high-water mark and
     find nothing. Nothing is appended when no row is new.
     """
-    raw = store.read(spark)
-    plan = ingest.fetch_plan(watchlist, ingest.latest_dates(raw), as_of)
+    marks = store.latest_dates(spark)
+    plan = ingest.fetch_plan(watchlist, marks, as_of)
     rows = ingest.new_bars(quotes, plan, as_of)
     stamp = datetime.now(timezone.utc)
     staged_path = staging or new_run_dir(spark, "ingest_staging")
     staged = publish_parquet(spark, with_document_ids(rows, stamp), staged_path)
+    appended = staged.drop("_id")
     if staged.limit(1).count() > 0:
         append_bars(staged, store.appends)
-    appended = staged.drop("_id")
+        store.advance_marks(spark, marks, appended)
     return IngestResult(appended, ingest.ingest_counts(appended))
 
 

@@ -15,18 +15,20 @@ from barsmith.sources.versioned import commit_version
 from barsmith.workspace import new_run_dir
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out: str | None = None,
+                  marks: str | None = None) -> DataFrame:
     """Ingest new landed bars into the store, rebuild features over the updated
     history, score the bars after the cutoff with the saved model and publish a
     fresh ten-day forecast from each symbol's new last bar.
 
     Publishes ``scored``, ``predictions`` and ``forecast`` (JSON Lines, each a
     new current version) under ``out`` and returns the forecast: symbol, step,
-    date, projected_close, predicted_close.
+    date, projected_close, predicted_close. ``marks`` names a high-water-mark
+    table kept with the store, so the ingest skips scanning the store.
     """
     t = tables(spark, data_dir)
     root = out or new_run_dir(spark, "daily_refresh")
-    store = open_store(spark, data_dir, f"{root}/bar_store_appends")
+    store = open_store(spark, data_dir, f"{root}/bar_store_appends", marks)
     update_store(spark, store, t.watchlist, t.quote_feed, as_of, staging=f"{root}/ingest_staging")
 
     model, spec = saved_gbt(spark, data_dir)

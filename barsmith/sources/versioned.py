@@ -50,7 +50,7 @@ def commit_version(spark: SparkSession, df: DataFrame, root: str,
     return _read(spark, path, fmt, None if partition_by else df.schema)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None) -> DataFrame:
     reader = spark.read.format(fmt).option("dateFormat", "yyyy-MM-dd")
     if schema is not None:
         reader = reader.schema(schema)
@@ -71,7 +71,7 @@ def current_path(spark: SparkSession, root: str) -> str:
     return current_version(spark, root)[0]
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
     """The current version of ``root`` (with a declared schema if given)."""
     path, fmt = current_version(spark, root)
     return _read(spark, path, fmt, schema)

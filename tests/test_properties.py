@@ -4,6 +4,7 @@ idempotent."""
 from pyspark.sql import functions as F
 
 from barsmith.operators import features
+from barsmith.operators import ingest as ingest_ops
 from barsmith.plans import ingest as ingest_jobs
 from barsmith.plans.common import tables
 from tests.helpers import store_df, store_rows
@@ -84,3 +85,16 @@ def test_serving_features_after_cutoff_need_only_a_tail(spark, sf001):
     for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
         raw = tables(spark, folder).bar_store
         assert keyed(features.serving_features_after(raw)) == keyed(features.after_cutoff(features.serving_features(raw)))
+
+
+def test_ingest_with_a_marks_table_matches_a_store_scan(spark, sf001, scratch):
+    t = tables(spark, sf001)
+    scanned = ingest_jobs.open_store(spark, sf001)
+    kept = ingest_jobs.open_store(spark, sf001, marks=f"{scratch}/marks")
+    a = ingest_jobs.update_store(spark, scanned, t.watchlist, t.quote_feed)
+    b = ingest_jobs.update_store(spark, kept, t.watchlist, t.quote_feed)
+    assert sorted(a.appended.collect()) == sorted(b.appended.collect())
+    marks = {r["symbol"]: r["last_date"] for r in kept.latest_dates(spark).collect()}
+    rescanned = {r["symbol"]: r["last_date"] for r in ingest_ops.latest_dates(kept.read(spark)).collect()}
+    assert marks == rescanned
+    assert ingest_jobs.update_store(spark, kept, t.watchlist, t.quote_feed).appended.count() == 0
