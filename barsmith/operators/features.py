@@ -91,6 +91,40 @@ def history_tail(raw: DataFrame, cutoff: date, rows: int) -> DataFrame:
     return docs.join(starts, "symbol", "left").where(keep).drop("_tail_start")
 
 
+def training_features_since(raw: DataFrame, marks: DataFrame,
+                            spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """Training feature rows of the bars dated after each symbol's mark
+    (``marks``: symbol, last_date; a symbol without a mark gets all its rows),
+    equal to filtering :func:`training_features` of the whole store.
+
+    Only the rows after the mark and each symbol's last ``spec.max_lookback``
+    distinct dates at or before it are deduplicated and windowed, so a daily
+    refresh costs in proportion to the new bars, not the history. The tail
+    start comes from one partial per-symbol aggregate of dates (bounded by
+    the calendar); ``marks`` has one row per symbol and is broadcast once its
+    measured size is small.
+    """
+    if spec.missing == "drop":
+        full = training_features(raw, spec).join(marks.select("symbol", F.col("last_date").alias("_since")),
+                                                 "symbol", "left")
+        return (full.where(F.col("_since").isNull() | (F.col("date") > F.col("_since")))
+                .drop("_since"))
+    since = marks.select("symbol", F.col("last_date").alias("_since"))
+    docs = (cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
+            .join(since, "symbol", "left"))
+    days = F.sort_array(F.collect_set("date"), asc=False)
+    starts = (docs.where(F.col("date") <= F.col("_since")).groupBy("symbol").agg(days.alias("_days"))
+              .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(spec.max_lookback)),
+                                           F.array_min("_days")).alias("_tail_start")))
+    keep = (F.col("_since").isNull() | (F.col("date") > F.col("_since"))
+            | (F.col("date") >= F.col("_tail_start")))
+    needed = docs.join(starts, "symbol", "left").where(keep).drop("_since", "_tail_start")
+    built = build_features(cleaning.clean_documents(needed, spec.missing, spec.numeric), spec)
+    return (built.join(since, "symbol", "left")
+            .where(F.col("_since").isNull() | (F.col("date") > F.col("_since")))
+            .drop("_since"))
+
+
 def training_features_after(raw: DataFrame, cutoff: date = CUTOFF,
                             spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Training feature rows dated after ``cutoff``, equal to filtering

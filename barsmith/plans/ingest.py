@@ -185,3 +185,17 @@ def ingest_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Rows the daily ingest appends per symbol."""
     t = tables(spark, data_dir)
     return update_store(spark, open_store(spark, data_dir), t.watchlist, t.quote_feed, as_of).counts
+
+
+def new_bar_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The daily increment, then training features for only the bars it
+    appended: each new bar's calendar fields, averages and lags, computed
+    from the symbol's stored tail and the new bars instead of the whole
+    history."""
+    from barsmith.operators import features
+    t = tables(spark, data_dir)
+    store = open_store(spark, data_dir)
+    before = store.latest_dates(spark)
+    update_store(spark, store, t.watchlist, t.quote_feed, as_of)
+    # Rows after each symbol's previous mark are exactly the appended bars.
+    return features.training_features_since(store.read(spark), before)

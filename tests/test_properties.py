@@ -98,3 +98,21 @@ def test_ingest_with_a_marks_table_matches_a_store_scan(spark, sf001, scratch):
     rescanned = {r["symbol"]: r["last_date"] for r in ingest_ops.latest_dates(kept.read(spark)).collect()}
     assert marks == rescanned
     assert ingest_jobs.update_store(spark, kept, t.watchlist, t.quote_feed).appended.count() == 0
+
+
+def test_features_since_marks_equal_full_recomputation(spark, sf001):
+    import os
+    from tests.conftest import data_root
+    for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
+        raw = tables(spark, folder).bar_store
+        marks = ingest_ops.latest_dates(raw).where(F.col("symbol") != F.lit("KQX"))  # KQX: no mark, all rows
+        marks = marks.withColumn("last_date", F.date_sub("last_date", 30))
+        full = features.training_features(raw).join(marks.withColumnRenamed("last_date", "m"), "symbol", "left")
+        expected = keyed(full.where(F.col("m").isNull() | (F.col("date") > F.col("m"))).drop("m"))
+        assert keyed(features.training_features_since(raw, marks)) == expected
+
+
+def test_new_bar_features_are_the_appended_bars(spark, sf001):
+    got = keyed(ingest_jobs.new_bar_features(spark, sf001))
+    appended = {(r["symbol"], r["date"]) for r in ingest_jobs.update_bars(spark, sf001).collect()}
+    assert {(s, d.isoformat()) for s, d in got} == appended
