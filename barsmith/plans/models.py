@@ -127,6 +127,14 @@ def model_metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(score_test_split(spark, data_dir), by=["symbol"])
 
 
+def model_metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the fitted boosted-tree model per symbol and calendar
+    year of the test rows, to see whether one model over all symbols degrades
+    as prices drift away from the training range."""
+    scored = score_test_split(spark, data_dir).withColumn("year", F.year("date"))
+    return metrics.regression_metrics(scored, by=["symbol", "year"])
+
+
 def save_and_load_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save the fitted model with its feature settings to a fresh location,
     load both back and score the test rows with the fitted and the loaded

@@ -109,3 +109,18 @@ def test_daily_refresh_forecasts_from_the_updated_store(spark, sf001, scratch):
     assert fc.groupBy("symbol").count().where("count <> 10").count() == 0
     from barsmith.sources.versioned import read_current
     assert read_current(spark, f"{scratch}/refresh/predictions").count() > 0
+
+
+def test_metrics_by_year_agree_with_scored_rows(spark, sf001, gbt):
+    by_year = models.model_metrics_by_year(spark, sf001)
+    assert by_year.agg(F.sum("n")).first()[0] == gbt["n_test"]
+    scored = models.score_test_split(spark, sf001).collect()
+    groups = {}
+    for r in scored:
+        groups.setdefault((r["symbol"], r["date"].year), []).append((r["close"], r["prediction"]))
+    for row in by_year.collect():
+        pairs = groups[(row["symbol"], row["year"])]
+        errors = [p - c for c, p in pairs]
+        assert row["n"] == len(pairs)
+        assert row["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)), rel=1e-9)
+        assert row["mae"] == pytest.approx(sum(abs(e) for e in errors) / len(errors), rel=1e-9)
