@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from barsmith.operators import cleaning, ingest
+from barsmith.operators import cleaning, features, ingest
 from barsmith.plans.common import publish_parquet, tables
 from barsmith.sources.bar_store import append_bars, create_append_location, read_bars
 from barsmith.sources.schemas import NEW_BARS_SCHEMA
@@ -192,7 +192,6 @@ def new_bar_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     appended: each new bar's calendar fields, averages and lags, computed
     from the symbol's stored tail and the new bars instead of the whole
     history."""
-    from barsmith.operators import features
     t = tables(spark, data_dir)
     store = open_store(spark, data_dir)
     before = store.latest_dates(spark)
