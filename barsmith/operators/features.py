@@ -167,7 +167,11 @@ def serving_features_restart(raw: DataFrame, cutoff: date = CUTOFF,
     windowing: windows restart at the cutoff, values are 32-bit, lags are
     changes, and rows whose model inputs are incomplete (each symbol's first
     ``max(lags)`` rows among them) are dropped."""
-    docs = first_documents(raw).where(F.col("date") > F.lit(cutoff))
+    # Valid yyyy-MM-dd text sorts like the date it names, so this filter on the
+    # stored text drops nothing the strict parse would keep after the cutoff,
+    # and Parquet can push it to the scan to skip old row groups.
+    recent = raw.where(F.col("date") > F.lit(cutoff.isoformat()))
+    docs = first_documents(recent).where(F.col("date") > F.lit(cutoff))
     bars = cast_ohlcv(docs.drop("oid"), "float")
     features = build_features(bars, spec)
     return complete_rows(features, spec)

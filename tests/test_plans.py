@@ -65,3 +65,8 @@ def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
     # (combined map-side); no window runs over the raw documents.
     assert "partial_collect_set" in text
     assert "dense_rank" not in text and "row_number" not in text
+
+
+def test_restart_features_push_the_cutoff_to_the_scan(spark, sf001):
+    text = plan_text(features.serving_features_restart(tables(spark, sf001).bar_store))
+    assert "GreaterThan(date,2023-12-31)" in text
