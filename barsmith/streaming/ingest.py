@@ -111,7 +111,7 @@ class StreamIngest:
     """Where a streaming ingest keeps its outputs and state."""
 
     appends: str  # bar store append location; one folder per micro-batch
-    state: str  # state versions and their log
+    state: str  # the initial marks and one state version per micro-batch
     checkpoint: str  # the streaming query's checkpoint
 
     def batch_path(self, batch_id: int) -> str:
@@ -145,8 +145,8 @@ class StreamIngest:
 
 
 def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_store: DataFrame,
-                      target: StreamIngest, max_files_per_trigger: int | None = None,
-                      timeout_seconds: float | None = None) -> StreamIngest:
+                target: StreamIngest, max_files_per_trigger: int | None = None,
+                timeout_seconds: float | None = None) -> StreamIngest:
     """Process every landed file available now, then stop.
 
     ``landing`` is a folder (or glob) of Parquet quote files with the landed
@@ -157,6 +157,9 @@ def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_sto
     if _read(spark, target.state_path(None), STATE_SCHEMA) is None:
         initial_state(watchlist, raw_store).write.mode("overwrite").parquet(target.state_path(None))
 
+    # Each micro-batch rewrites only its own folders (keyed by batch id) from
+    # the previous batch's state, so a replay after a failure writes the same
+    # rows again instead of adding them twice.
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = target.previous_state(spark, batch_id)
         out = target.batch_path(batch_id)
