@@ -116,3 +116,17 @@ def test_new_bar_features_are_the_appended_bars(spark, sf001):
     got = keyed(ingest_jobs.new_bar_features(spark, sf001))
     appended = {(r["symbol"], r["date"]) for r in ingest_jobs.update_bars(spark, sf001).collect()}
     assert {(s, d.isoformat()) for s, d in got} == appended
+
+
+def test_single_date_lookup_equals_filtering_the_listing(spark, sf001):
+    import os
+    from datetime import date
+    from barsmith.operators import reports as report_ops
+    from barsmith.plans import reports as report_jobs
+    from tests.conftest import data_root
+    for folder in [sf001] + [p for p in [os.path.join(data_root(), "odd")] if os.path.isdir(p)]:
+        listing = report_jobs.list_predictions(spark, folder)
+        for day in (date(2024, 6, 3), date(2024, 6, 1), date(2024, 1, 2), date(2023, 12, 29), date(2024, 12, 31)):
+            fast = sorted(report_jobs.prediction_on(spark, folder, day).collect())
+            slow = sorted(report_ops.prediction_on(listing, day).collect())
+            assert fast == slow, (folder, day)
