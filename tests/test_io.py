@@ -77,3 +77,10 @@ def test_outputs_go_under_the_session_checkpoint_folder(spark):
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(work_root(spark))
     assert spark.sparkContext.applicationId in session_dir(spark, "models")
+
+
+def test_command_line_publishes_a_version(spark, sf001, scratch):
+    from barsmith.__main__ import main
+    main(["latest_bars", sf001, "--show", "0", "--out", f"{scratch}/latest"])
+    published = read_current(spark, f"{scratch}/latest")
+    assert published.count() > 0 and published.columns[:2] == ["symbol", "date"]
