@@ -20,19 +20,45 @@ def cast_volume(c: Column | str, numeric: str = "double") -> Column:
     return _col(c).try_cast("float" if numeric == "float" else "bigint")
 
 
+def _rounded_units(x: Column, decimals: int) -> Column:
+    """x * 10^decimals rounded to an integer, half to even, judged on the exact
+    binary value of x (not on its shortest decimal text).
+
+    p = fl(x * 10^d) is off the true product by err, recovered exactly with a
+    Veltkamp split of x (10^d is small enough to multiply both halves
+    exactly). Only when p lands exactly on a half does err decide: above the
+    tie rounds up, below rounds down, and a true tie goes to the even integer.
+    """
+    scale = float(10 ** decimals)
+    p = x * F.lit(scale)
+    c = x * F.lit(134217729.0)
+    high = c - (c - x)
+    low = x - high
+    err = (high * F.lit(scale) - p) + low * F.lit(scale)
+    k = F.floor(p)
+    frac = p - k
+    tie_up = F.when(err > 0, F.lit(True)).when(err < 0, F.lit(False)).otherwise(F.pmod(k, F.lit(2)) == 1)
+    return (F.when(frac > 0.5, k + 1)
+            .when(frac < 0.5, k)
+            .otherwise(F.when(tie_up, k + 1).otherwise(k)))
+
+
 def format_prices(c: Column | str, decimals: int = 3) -> Column:
     """Text with comma thousands separators, rounded half-even from the exact
-    binary value (1234.5 -> '1,234.500', 0.0625 -> '0.062')."""
-    return F.format_number(_col(c), decimals)
+    binary value (1234.5 -> '1,234.500', 0.0625 -> '0.062', 0.0005 -> '0.001'
+    since that double lies just above the tie)."""
+    return F.format_number(round_prices(c, decimals), decimals)
 
 
 def round_prices(c: Column | str, decimals: int = 3) -> Column:
-    """The same rounding as :func:`format_prices`, kept numeric.
+    """Round to ``decimals`` places, half to even on the exact binary value,
+    kept numeric.
 
-    ``round``/``bround`` round the shortest decimal text of a double, so
-    100.0015 (stored just below the tie) would go up; formatting rounds the
-    exact binary value and goes down, which is what a reader expects.
+    ``round``/``bround`` and ``format_number`` round the shortest decimal text
+    of a double, so 0.0005 (stored just above the tie) would go down; this
+    rounds what is stored. Non-finite values pass through.
     """
-    c = _col(c)
-    text = F.regexp_replace(F.format_number(c, decimals), ",", "")
-    return F.when(F.isnan(c), c).otherwise(text.try_cast("double"))
+    x = _col(c).cast("double")
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    units = _rounded_units(x, decimals)
+    return F.when(finite, units.cast("double") / F.lit(float(10 ** decimals))).otherwise(x)

@@ -77,3 +77,17 @@ def test_projection_matches_recurrence(spark):
         p = p * (1.0 + (2.0 * h / 4294967296.0 - 1.0) * 0.02)
         expected.append(p)
     assert got == expected
+
+
+def test_price_rounding_matches_exact_binary_rounding(spark):
+    import random
+    rnd = random.Random(9)
+    values = [rnd.uniform(-5000, 5000) for _ in range(300)]
+    values += [k / 16 + 0.0005 * s for k in range(-64, 64) for s in (0, 1)]  # exact binary ties
+    values += [100.0015, 2.0005, 1234.5, 0.0625, -0.0625, 1e9 + 0.0625]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", format_prices("x").alias("f"), round_prices("x").alias("r")).collect()
+    for row in rows:
+        expected = f"{row['x']:,.3f}"
+        assert row["f"] == expected, row
+        assert row["r"] == float(expected.replace(",", "")), row
