@@ -13,14 +13,14 @@ def test_target_like_texts_score_higher(spark):
     rows = [(i, " ".join(rng.choice(kinds[(i + (rng.random() < 0.2)) % 2]) for _ in range(rng.randrange(60, 120))), 0.0) for i in range(200)]
     rows += [(200, None, 0.0), (201, "", 0.0), (None, "é?\n", 0.0), (3, "x", 0.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
-    target = docs.filter("doc_id % 2 = 0 AND doc_id < 50")
+    target = docs.filter("doc_id % 2 = 0 AND doc_id < 150")
     got = language_model.score_likeness(docs, target).collect()
     assert len(got) == len(rows)
     for r in got:
-        if r.doc_id is not None and r.doc_id < 200 and r.n_tokens > 1:
-            assert (r.score > 0) == (r.doc_id % 2 == 0)
         if not r.n_tokens:
             assert (r.target_loss, r.background_loss, r.score) == (0, 0, 0)
+    held = [r for r in got if r.doc_id is not None and 150 <= r.doc_id < 200]
+    assert min(r.score for r in held if r.doc_id % 2 == 0) > max(r.score for r in held if r.doc_id % 2)
     assert language_model.score_likeness(docs.limit(0), target.limit(0)).count() == 0
 
 
