@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,14 @@ BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_ids long, first_id
                 "symbols binary, ends binary")
 #: White space of Unicode, as tokenizers split at it.
 _BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECE = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of common letters up to a blank or to punctuation other than an apostrophe; else all up to a blank; else blanks.
+_PIECE = re.compile(f" ?[{_LETTER}]+(?=[{_BLANK}!-&(-/:-@\\[-`{{-~]|$)| ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
+_WORD = re.compile(f" ?[{_LETTER}]+")
+#: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+_SPACE = chr(_WRITTEN[32])
 
 
 class Encoder:
@@ -46,99 +54,103 @@ class Encoder:
     with one of its special tokens are encoded whole. At most ``remember`` pieces are kept; after that it starts afresh.
     """
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int = 0, remember: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._remember = remember
+        self._end_id, self._remember = end_id, remember
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
-        self._pool, self._used = np.zeros(1 << 20, np.uint32), 0
-        self._ends = np.zeros(1 << 18, np.int64)
+        self._codes = _Codes({None: 0})  # the end of a document is the first piece
+        self._pool, self._used = np.full(1 << 20, self._end_id, np.uint32), 1
+        self._ends = np.ones(1 << 18, np.int32)
+        self._ends[0] = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, sum(map(len, ids)))
-        known = len(self._codes)
+        # A word is one unit of the vocabulary's merges and skips the rest of the tokenizer.
+        tokenize = self._model.tokenize
+        ids = [[t.id for t in tokenize(p.replace(" ", _SPACE) if p.isascii() else p.encode().decode("latin-1").translate(_WRITTEN))]
+               if _WORD.fullmatch(p) else None for p in pieces]
+        rest = [i for i, x in enumerate(ids) if x is None]
+        for i, x in zip(rest, self._tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
+            ids[i] = x.ids
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        known = len(self._codes) - len(ids)
         while self._used + len(flat) > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros_like(self._pool)])
-        while known + len(ids) + 1 > len(self._ends):
+        while len(self._codes) + 1 > len(self._ends):
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
         self._pool[self._used:self._used + len(flat)] = flat
-        self._ends[known + 1:known + 1 + len(ids)] = self._used + np.cumsum([len(x) for x in ids])
+        self._ends[known + 1:len(self._codes) + 1] = self._used + np.cumsum([len(x) for x in ids])
         self._used += len(flat)
-        self._codes.update(zip(pieces, range(known, known + len(ids))))
 
-    def encode(self, texts: list[str | None], end_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """All ids with ``end_id`` after each document, and where each document ends."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, with the end id after each document, and where each document ends."""
         if len(self._codes) > self._remember:
             self._forget()
-        pieces = [_PIECE.findall(t or "") if not any(s in (t or "") for s in self._special) else None for t in texts]
-        new = {p for x in pieces if x for p in x}.difference(self._codes)
-        if new:
-            self._learn(sorted(new))
-        codes = np.fromiter((self._codes[p] for x in pieces if x for p in x), np.int64)
+        pieces = (chain([t] if any(s in t for s in self._special) else _PIECE.findall(t), (None,)) for t in (t or "" for t in texts))
+        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(pieces)), np.int32)
+        if self._codes.new:
+            self._learn(self._codes.new)
+            self._codes.new = []
         starts, size = self._ends[codes], self._ends[codes + 1] - self._ends[codes]
-        ends = np.cumsum(size)
-        ids = self._pool[np.repeat(starts - ends + size, size) + np.arange(size.sum())]
-        counts = np.array([len(x or ()) for x in pieces], np.int64)
-        bounds = np.concatenate([[0], ends])[np.cumsum(counts)]
-        if None in pieces:
-            parts = np.split(ids, bounds[:-1])
-            for i, x in enumerate(pieces):
-                if x is None:
-                    parts[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
-            ids, bounds = np.concatenate(parts), np.cumsum([len(p) for p in parts])
-        return np.insert(ids, bounds, np.uint32(end_id)), bounds + np.arange(1, len(bounds) + 1)
-
-
-def compress(ids: np.ndarray, ends: np.ndarray, first: int, rounds: int = 8, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(size, dtype=np.int32)
+        ids = self._pool[np.repeat(starts - ends + size, size) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
+        return ids, ends[codes == 0].astype(np.int64)
+
+
+class _Codes(dict):
+    """Numbers pieces in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self, known: dict):
+        super().__init__(known)
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        self[piece] = code = len(self)
+        return code
+
+
+def compress(ids: np.ndarray, ends: np.ndarray, first: int, rounds: int = 6, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace pairs that occur ``least`` times or more by new symbols from ``first`` on: symbols, their document ends, and the pairs.
 
-    Each round takes the most frequent pair of every hash class at once, as long as symbols fit 16 bits or, with a
-    larger vocabulary, up to the same number of rules.
+    Each round counts pairs by hash class and replaces one pair of each frequent class, the most frequent classes first, as long as
+    symbols fit 16 bits or, with a larger vocabulary, up to 8,192 rules.
     """
     symbols, last = ids.astype(np.uint32), np.zeros(len(ids), bool)
     last[ends - 1] = True
-    rules, room = [np.zeros((0, 2), np.uint32)], max((1 << 16) - first, 1 << 13)
+    classes, rules, room = 1 << 18, [np.zeros((0, 2), np.uint32)], (1 << 16) - first if first < 1 << 16 else 1 << 13
     for _ in range(rounds):
-        if len(symbols) < 2 or room <= 0:
-            break
-        pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        kind = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
-        kind[last[:-1]] = 1 << 18
-        often = np.bincount(kind, minlength=(1 << 18) + 1)
-        often[1 << 18] = 0
-        classes = np.flatnonzero(often >= max(least, np.partition(often, -min(room, len(often) - 1))[-min(room, len(often) - 1)] + 1))
-        if not len(classes):
-            break
-        chosen = np.zeros((1 << 18) + 1, np.uint64)
-        rows = np.flatnonzero(np.isin(kind, classes, kind="table"))
-        found, count = np.unique(pair[rows], return_counts=True)
-        found = found[np.argsort(count, kind="stable")]
-        found = found[np.sort(count, kind="stable") >= least]
-        if not len(found):
+        at = np.flatnonzero(~last[:-1])
+        pair = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        kind = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
+        chosen = np.zeros(classes, np.uint64)
+        chosen[kind] = pair
+        same = np.flatnonzero(chosen[kind] == pair)
+        kind, at = kind[same], at[same]
+        count = np.bincount(kind, minlength=classes)
+        often = np.flatnonzero(count >= least)
+        often = often[np.argsort(-count[often], kind="stable")[:room]]
+        if not len(often):
             break
-        of = (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
-        chosen[of] = found  # the most frequent comes last and stays
-        found = np.unique(chosen[chosen > 0])[:room]
-        rows = rows[np.isin(kind[rows], of, kind="table") & (chosen[kind[rows]] == pair[rows])]
-        number = np.searchsorted(found, pair[rows])
-        fits = found[np.minimum(number, len(found) - 1)] == pair[rows]
-        rows, number = rows[fits], number[fits]
+        number = np.full(classes, -1, np.int32)
+        number[often] = np.arange(len(often))
+        number = number[kind]
+        at, number = at[number >= 0], number[number >= 0]
         # Of overlapping pairs in a row, every other one is replaced.
-        start = np.flatnonzero(np.diff(rows, prepend=-2) != 1)
-        inside = np.arange(len(rows)) - np.repeat(start, np.diff(np.append(start, len(rows))))
-        rows, number = rows[inside % 2 == 0], number[inside % 2 == 0]
-        symbols[rows] = first + number
-        last[rows] = last[rows + 1]
+        start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        even = (np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % 2 == 0
+        at, number = at[even], number[even]
+        symbols[at] = first + number
+        last[at] = last[at + 1]
         stay = np.ones(len(symbols), bool)
-        stay[rows + 1] = False
+        stay[at + 1] = False
         symbols, last = symbols[stay], last[stay]
-        rules.append(np.column_stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
-        first, room = first + len(found), room - len(found)
+        rules.append(np.column_stack([chosen[often] >> np.uint64(32), chosen[often] & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
+        first, room = first + len(often), room - len(often)
     return symbols, np.flatnonzero(last) + 1, np.concatenate(rules)
 
 
@@ -193,7 +205,8 @@ class Block:
         return expand(symbols[low:high + 1], self._rules, self._first)[start - before:stop - before]
 
 
-_encoders: dict[str, Encoder] = {}
+#: The encoder of this process, which later tasks go on using.
+_encoders: dict[tuple[str, int], Encoder] = {}
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, *, end_id: int = 0) -> DataFrame:
@@ -207,13 +220,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, *, end_id: int = 0) -> DataFra
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shared.value not in _encoders:
+        key = shared.value, end_id
+        if key not in _encoders:
             _encoders.clear()
-            _encoders[shared.value] = Encoder(shared.value)
-        encoder = _encoders[shared.value]
+            _encoders[key] = Encoder(*key)
+        encoder = _encoders[key]
         first = max(encoder.vocabulary, end_id + 1)
         for number, batch in enumerate(passes(batches)):
-            ids, ends = encoder.encode(batch.column("text").to_pylist(), end_id)
+            ids, ends = encoder.encode(batch.column("text").to_pylist())
             symbols, symbol_ends, rules = compress(ids, ends, first)
             width = 2 if first + len(rules) <= 1 << 16 else 4
             yield pa.RecordBatch.from_pylist([{
