@@ -78,7 +78,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    return tokens.read_tokens(tokens.write_tokens(docs, tokenizer_definition())).drop("ids")
+    return tokens.read_tokens(tokens.write_tokens(docs, tokenizer_definition()), with_ids=False).drop("ids")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class Encoder:
     with one of its special tokens are encoded whole. At most ``remember`` pieces are kept; after that it starts afresh.
     """
 
-    def __init__(self, definition: str, end_id: int = 0, remember: int = 500_000):
+    def __init__(self, definition: str, end_id: int = 0, remember: int = 1_200_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self.vocabulary = self._tokenizer.get_vocab_size()
@@ -245,19 +245,20 @@ _BLOCK = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa
                     ("width", pa.int32()), *((x, pa.binary()) for x in ("rules", "lengths", "symbols", "ends"))])
 
 
-def read_tokens(blocks: DataFrame) -> DataFrame:
-    """Decode written blocks: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` (of the ids as
-    little-endian unsigned 32-bit integers) and ``ids``, one row per document."""
+def read_tokens(blocks: DataFrame, *, with_ids: bool = True) -> DataFrame:
+    """Decode written blocks: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` and ``ids`` (little-endian
+    unsigned 32-bit integers; NULL unless ``with_ids``), one row per document. The checksum is that of the ids in this form."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 documents = Block(*(row[c] for c in ("first_id", "width", "rules", "lengths", "symbols", "ends"))).documents()
+                documents = [np.ascontiguousarray(x, "<u4") for x in documents]
                 size = np.array([len(x) for x in documents], np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(np.full(len(size), row["shard"], np.int32)), "block": pa.array(np.full(len(size), row["block"], np.int32)),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "inside": np.cumsum(size) - size, "n_tokens": size,
-                    "ids_crc32": pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in documents], pa.int64()),
-                    "ids": pa.array([x.astype("<u4").tobytes() for x in documents], pa.binary())})
+                    "ids_crc32": pa.array([zlib.crc32(x) for x in documents], pa.int64()),
+                    "ids": pa.array([x.tobytes() if with_ids else None for x in documents], pa.binary())})
 
     order = Window.partitionBy(F.lit(0)).orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
     # One row per block of some thousand documents.
