@@ -14,6 +14,8 @@ from barsmith.llm.text import Sequences, hash_spans, mix, passes, text_bytes, wo
 
 #: Benchmark bytes that one pass over the documents looks for; a larger benchmark takes several passes.
 BLOCK_BYTES = 8 << 20
+#: Text bytes of one search, which costs most per call.
+PASS_BYTES = 16 << 20
 #: A-Z count as a-z, ASCII punctuation as white space.
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
 _SAMPLED = 3
@@ -123,9 +125,13 @@ class PassageIndex:
             starts = np.unique((over[:, None] - np.arange(n - self.seed + 1)).ravel())
             # A window starts inside a document; near its end it may run over, and the check of edits decides.
             starts = starts[(starts >= 0) & (starts + n <= len(words))] if len(words) >= n else np.zeros(0, np.int64)
+            # Only words near a hit are embedded; every window lies in one unbroken piece of them.
+            near = np.unique((over[:, None] + np.arange(-n, n + 1)).ravel())
+            near = near[(near >= 0) & (near < len(words))]
+            nearby, local = words[near], np.searchsorted(near, starts)
             for r in range(self.repeats):
                 values, items = self.signatures[n, r]
-                window = embed_and_sample(words, starts, n, r)
+                window = embed_and_sample(nearby, local, n, r)
                 low, high = np.searchsorted(values, window), np.searchsorted(values, window, side="right")
                 count = high - low
                 item = items[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
@@ -181,7 +187,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, similarity: flo
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, index = shared.value
-            for batch in passes(batches):
+            for batch in passes(batches, max_bytes=PASS_BYTES):
                 row, item, distance = index.find(batch.column("text"))
                 length = np.array([len(index.items[i]) for i in item], float)
                 yield pa.RecordBatch.from_pydict({
@@ -204,7 +210,7 @@ def _is_clean(shared: Broadcast):
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:
         keep = []
-        for part in passes(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        for part in passes(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), max_bytes=PASS_BYTES):
             good = np.ones(part.num_rows, bool)
             good[shared.value.find(part.column(0))[0]] = False
             keep.append(good)

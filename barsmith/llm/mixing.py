@@ -14,7 +14,7 @@ from barsmith.llm.storage import written
 #: Words: longest runs of characters other than ASCII white space.
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Documents that one flight moves at a time.
-BLOCK = 20_000
+BLOCK = 5_000
 _EPS = 1e-9
 
 
