@@ -56,9 +56,10 @@ def round_prices(c: Column | str, decimals: int = 3) -> Column:
 
     ``round``/``bround`` and ``format_number`` round the shortest decimal text
     of a double, so 0.0005 (stored just above the tie) would go down; this
-    rounds what is stored. Non-finite values pass through.
+    rounds what is stored. Non-finite values pass through, and so do those too
+    large to have decimals.
     """
     x = _col(c).cast("double")
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float(1 << 52)))
     units = _rounded_units(x, decimals)
     return F.when(finite, units.cast("double") / F.lit(float(10 ** decimals))).otherwise(x)

@@ -111,7 +111,10 @@ class BarStore:
         if self.marks is None:
             return ingest.latest_dates(self.read(spark))
         try:
-            return read_current(spark, self.marks, MARKS_SCHEMA)
+            # A run may have ended between its append and its new marks: what was appended counts.
+            kept = read_current(spark, self.marks, MARKS_SCHEMA)
+            appended = ingest.latest_dates(read_bars(spark, self.appends)).select(*kept.columns)
+            return kept.unionByName(appended).groupBy("symbol").agg(F.max("last_date").alias("last_date"))
         except (FileNotFoundError, AnalysisException) as err:
             if isinstance(err, AnalysisException) and "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -135,20 +138,11 @@ def open_store(spark: SparkSession, data_dir: str, appends: str | None = None,
     return BarStore((tables(spark, data_dir).path("bar_store"),), location, marks)
 
 
-def with_document_ids(bars: DataFrame, run_stamp: datetime) -> DataFrame:
-    """Give new bars store ids: 8 hex digits of the run's epoch seconds and 16
-    of a hash of (symbol, date). Deterministic, so a retried task writes the
-    same ids, and unique because a (symbol, date) is appended at most once."""
-    stamp = format(int(run_stamp.timestamp()) & 0xFFFFFFFF, "08x")
-    key_hash = F.substring(F.sha2(F.concat_ws("|", "symbol", "date"), 256), 1, 16)
-    oid = F.concat(F.lit(stamp), key_hash)
-    return bars.select(F.struct(oid.alias("oid")).alias("_id"), *bars.columns)
-
-
 @dataclass(frozen=True)
 class IngestResult:
     appended: DataFrame  # the rows written by this run, store layout without _id
     counts: DataFrame  # symbol, inserted
+    before: DataFrame  # each symbol's mark before the run: symbol, last_date
 
 
 def update_store(spark: SparkSession, store: BarStore, watchlist: DataFrame, quotes: DataFrame,
@@ -158,19 +152,24 @@ def update_store(spark: SparkSession, store: BarStore, watchlist: DataFrame, quo
     The new rows are computed against the store as it is now and written to a
     staging table first, so the append and the counts read fixed rows: a lazy
     plan re-evaluated after the append would see the new high-water mark and
-    find nothing. Nothing is appended when no row is new.
+    find nothing. Nothing is appended when no row is new. The marks and the
+    plan, a row per symbol, are written too: Spark then knows their size and
+    need not shuffle the quotes to meet them. The counts are published with
+    the run.
     """
-    marks = store.latest_dates(spark)
-    plan = ingest.fetch_plan(watchlist, marks, as_of)
+    run = new_run_dir(spark, "ingest")
+    marks = publish_parquet(spark, store.latest_dates(spark), f"{run}/marks")
+    plan = publish_parquet(spark, ingest.fetch_plan(watchlist, marks, as_of), f"{run}/plan")
     rows = ingest.new_bars(quotes, plan, as_of)
     stamp = datetime.now(timezone.utc)
-    staged_path = staging or new_run_dir(spark, "ingest_staging")
-    staged = publish_parquet(spark, with_document_ids(rows, stamp), staged_path)
+    staged_path = staging or f"{run}/staging"
+    staged = publish_parquet(spark, ingest.with_document_ids(rows, stamp), staged_path)
     appended = staged.drop("_id")
     if staged.limit(1).count() > 0:
         append_bars(staged, store.appends)
         store.advance_marks(spark, marks, appended)
-    return IngestResult(appended, ingest.ingest_counts(appended))
+    counts = publish_parquet(spark, ingest.ingest_counts(appended), f"{run}/counts")
+    return IngestResult(appended, counts, marks)
 
 
 def update_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -194,7 +193,6 @@ def new_bar_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     history."""
     t = tables(spark, data_dir)
     store = open_store(spark, data_dir)
-    before = store.latest_dates(spark)
-    update_store(spark, store, t.watchlist, t.quote_feed, as_of)
+    before = update_store(spark, store, t.watchlist, t.quote_feed, as_of).before
     # Rows after each symbol's previous mark are exactly the appended bars.
     return features.training_features_since(store.read(spark), before)

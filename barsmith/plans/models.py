@@ -1,21 +1,21 @@
 """Model jobs: fit, evaluate, persist, score history and forecast.
 
-Fitting dominates run time, so within one application each data folder is
-fitted once per model kind; the fitted boosted-tree model is saved (with its
-feature settings) and every scoring job loads it from there.
+Training jobs always fit the store as it is now. The boosted-tree model is
+saved with its feature settings where later applications find it, and every
+scoring job loads it from there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import threading
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from barsmith.functions import round_prices
 from barsmith.operators import baselines, features, forecasting, metrics, modeling, reports
@@ -24,78 +24,63 @@ from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
 from barsmith.sources.versioned import commit_version
 from barsmith.spec import FeatureSpec
-from barsmith.workspace import new_run_dir, session_dir
+from barsmith.workspace import lasting_dir, new_run_dir
 
 TRAINING = FeatureSpec()
 CUTOFF = features.CUTOFF
 
 
-@dataclass
-class _Fit:
+@dataclass(frozen=True)
+class Fit:
     split: DataFrame
     model: PipelineModel
     metrics: DataFrame
-    path: str | None = None
-
-
-_lock = threading.Lock()
-_fits: dict[tuple[str, str, str], _Fit] = {}
-_exports: dict[tuple[str, str], str] = {}
-
-
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
 def feature_split(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The exported feature table (CSV, declared schema), complete rows only,
-    with the train/test split column."""
-    key = _key(spark, data_dir)
-    with _lock:
-        path = _exports.get(key)
-        if path is None:
-            path = export_training_features(spark, data_dir)
-            _exports[key] = path
-    table = read_training_features(spark, path)
+    with the train/test split column. Exports the store as it is now."""
+    table = read_training_features(spark, export_training_features(spark, data_dir))
     return features.time_split(features.complete_rows(table, TRAINING), cutoff)
 
 
-def fitted(spark: SparkSession, data_dir: str, kind: str = "gbt") -> _Fit:
-    """Fit ``kind`` on the train split once per application and data folder."""
-    key = (*_key(spark, data_dir), kind)
-    with _lock:
-        fit = _fits.get(key)
-    if fit is not None:
-        return fit
-    split = feature_split(spark, data_dir)
+def fit(spark: SparkSession, data_dir: str, kind: str = "gbt", split: DataFrame | None = None) -> Fit:
+    """Fit ``kind`` on the train split of the store as it is now; boosted trees
+    become the data folder's saved model."""
+    split = feature_split(spark, data_dir) if split is None else split
     model = modeling.fit_model(split.where(F.col("split") == "train"), TRAINING, kind)
-    fit = _Fit(split, model, modeling.evaluate(model, split, kind))
     if kind == "gbt":
-        fit.path = modeling.save_model(spark, model, TRAINING, _model_path(spark, data_dir))
-    with _lock:
-        _fits[key] = fit
-    return fit
+        modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir))
+    return Fit(split, model, modeling.evaluate(model, split, kind))
 
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the data folder's boosted-tree model is kept for later applications."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{session_dir(spark, 'models')}/gbt-{digest}"
+    return f"{lasting_dir(spark, 'models')}/gbt-{digest}"
 
 
 def saved_gbt(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, FeatureSpec]:
-    """The boosted-tree model saved by :func:`train_gbt` for this data folder,
-    loaded with its feature settings (fitting and saving it first if needed)."""
-    return modeling.load_model(spark, fitted(spark, data_dir, "gbt").path)
+    """The boosted-tree model last saved for this data folder, by this or an
+    earlier application, with its feature settings; fitted only if there is none."""
+    path = model_path(spark, data_dir)
+    try:
+        return modeling.load_model(spark, path)
+    except (FileNotFoundError, AnalysisException) as err:
+        if isinstance(err, AnalysisException) and "PATH_NOT_FOUND" not in str(err):
+            raise
+    fit(spark, data_dir)
+    return modeling.load_model(spark, path)
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on the train split, evaluate on the test split, save."""
-    return fitted(spark, data_dir, "gbt").metrics
+    return fit(spark, data_dir, "gbt").metrics
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a random forest on the same split and evaluate it (nothing saved)."""
-    return fitted(spark, data_dir, "rf").metrics
+    return fit(spark, data_dir, "rf").metrics
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +93,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                          ("previous_close", baselines.previous_close(split))):
         naive.append(scored.agg(*metrics.metric_columns(mask=test))
                      .select(F.lit(name).alias("model"), F.col("n").alias("n_test"), "rmse", "mae", "r2"))
-    fitted_rows = [fitted(spark, data_dir, kind).metrics.select(*cols) for kind in ("gbt", "rf")]
+    fitted_rows = [fit(spark, data_dir, kind, split).metrics.select(*cols) for kind in ("gbt", "rf")]
     out = fitted_rows[0]
     for part in (*fitted_rows[1:], *naive):
         out = out.unionByName(part)
@@ -116,10 +101,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the fitted boosted-tree model on every test row."""
-    fit = fitted(spark, data_dir, "gbt")
-    test = fit.split.where(F.col("split") == "test")
-    return modeling.score(fit.model, test).select("symbol", "date", "close", "prediction")
+    """Predictions of the saved boosted-tree model on every test row."""
+    model, _ = saved_gbt(spark, data_dir)
+    test = feature_split(spark, data_dir).where(F.col("split") == "test")
+    return modeling.score(model, test).select("symbol", "date", "close", "prediction")
 
 
 def model_metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +124,14 @@ def save_and_load_model(spark: SparkSession, data_dir: str, path: str | None = N
     """Save the fitted model with its feature settings to a fresh location,
     load both back and score the test rows with the fitted and the loaded
     model side by side."""
-    fit = fitted(spark, data_dir, "gbt")
+    fresh = fit(spark, data_dir)
     location = path or new_run_dir(spark, "saved_model")
-    modeling.save_model(spark, fit.model, TRAINING, location)
+    modeling.save_model(spark, fresh.model, TRAINING, location)
     loaded, spec = modeling.load_model(spark, location)
     if spec != TRAINING:
         raise ValueError(f"feature settings changed in the round trip: {spec}")
-    test = fit.split.where(F.col("split") == "test")
-    both = modeling.score(loaded, modeling.score(fit.model, test, "prediction_fitted"), "prediction_loaded")
+    test = fresh.split.where(F.col("split") == "test")
+    both = modeling.score(loaded, modeling.score(fresh.model, test, "prediction_fitted"), "prediction_loaded")
     return both.select("symbol", "date", "prediction_fitted", "prediction_loaded")
 
 

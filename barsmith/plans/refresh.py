@@ -24,12 +24,14 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out:
     Publishes ``scored``, ``predictions`` and ``forecast`` (JSON Lines, each a
     new current version) under ``out`` and returns the forecast: symbol, step,
     date, projected_close, predicted_close. ``marks`` names a high-water-mark
-    table kept with the store, so the ingest skips scanning the store.
+    table kept with the store, so the ingest skips scanning the store. New bars
+    are kept under ``out`` as well: the next run with the same ``out`` starts
+    from them.
     """
     t = tables(spark, data_dir)
     root = out or new_run_dir(spark, "daily_refresh")
     store = open_store(spark, data_dir, f"{root}/bar_store_appends", marks)
-    update_store(spark, store, t.watchlist, t.quote_feed, as_of, staging=f"{root}/ingest_staging")
+    update_store(spark, store, t.watchlist, t.quote_feed, as_of)
 
     model, spec = saved_gbt(spark, data_dir)
     raw = store.read(spark)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from barsmith.sources.schemas import BAR_STORE_SCHEMA
 
@@ -20,6 +21,9 @@ def read_bars(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parqu
     """Scan the whole bar store through any Spark source (Parquet by default;
     a document-store connector works when the caller supplies it and its options)."""
     locations = [paths] if isinstance(paths, str) else list(paths)
+    if fmt == "parquet":
+        # A streaming ingest appends one folder per micro-batch.
+        options = {"recursiveFileLookup": "true", **(options or {})}
     reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
     return reader.load(locations[0]) if len(locations) == 1 else reader.load(locations)
 
@@ -32,6 +36,12 @@ def append_bars(df: DataFrame, path: str, fmt: str = "parquet",
 
 def create_append_location(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
     """Make an empty, schema-carrying append location so the store reads before
-    the first append."""
+    the first append. A location that exists stays as it is."""
+    try:
+        spark.read.schema(BAR_STORE_SCHEMA).format(fmt).load(path)
+        return path
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
     spark.createDataFrame([], BAR_STORE_SCHEMA).write.format(fmt).mode("append").save(path)
     return path

@@ -47,7 +47,7 @@ def commit_version(spark: SparkSession, df: DataFrame, root: str,
     (df.write.mode("errorifexists").format(fmt).option("dateFormat", "yyyy-MM-dd")
      .partitionBy(*partition_by).save(path))
     log_version(spark, root, version, path, fmt)
-    return _read(spark, path, fmt, None if partition_by else df.schema)
+    return _read(spark, path, fmt, df.schema)
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None) -> DataFrame:

@@ -22,17 +22,18 @@ the checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barsmith.functions import format_dates
-from barsmith.operators.ingest import VALUES, active_symbols, latest_dates
+from barsmith.operators.ingest import VALUES, active_symbols, latest_dates, with_document_ids
 from barsmith.sources.schemas import QUOTE_FEED_SCHEMA
 
 STATE_SCHEMA = "symbol string, mark date, inserted bigint, last_date date"
-APPENDED_SCHEMA = "symbol string, date string, Open double, High double, Low double, Close double, Volume bigint"
+APPENDED_SCHEMA = "_id struct<oid: string>, symbol string, date string, Open double, High double, Low double, Close double, Volume bigint"
 _FLOOR_DAY = "0001-01-01"
 
 
@@ -137,7 +138,7 @@ class StreamIngest:
     def appended(self, spark: SparkSession) -> DataFrame:
         """Every row appended by the stream so far."""
         return (spark.read.schema(APPENDED_SCHEMA).option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").parquet(self.appends))
+                .option("pathGlobFilter", "*.parquet").parquet(self.appends).drop("_id"))
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Running counts after the last committed micro-batch."""
@@ -154,7 +155,8 @@ def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_sto
     marks are read once, when the stream starts for the first time; after
     that the state versions carry them.
     """
-    if _read(spark, target.state_path(None), STATE_SCHEMA) is None:
+    started = _read(spark, target.state_path(None), STATE_SCHEMA)
+    if started is None or started.isEmpty():  # a first start that was cut short leaves an empty folder
         initial_state(watchlist, raw_store).write.mode("overwrite").parquet(target.state_path(None))
 
     # Each micro-batch rewrites only its own folders (keyed by batch id) from
@@ -165,7 +167,8 @@ def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_sto
         out = target.batch_path(batch_id)
         rows = batch.persist()
         try:
-            apply_files(rows, previous).write.mode("overwrite").parquet(out)
+            documents = with_document_ids(apply_files(rows, previous), datetime.fromtimestamp(batch_id, timezone.utc))
+            documents.write.mode("overwrite").parquet(out)
         finally:
             rows.unpersist()
         appended = spark.read.schema(APPENDED_SCHEMA).parquet(out)

@@ -44,6 +44,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def session_dir(spark: SparkSession, label: str) -> str:
-    """A folder shared by the jobs of one application, e.g. its fitted models."""
-    return f"{work_root(spark)}/sessions/{spark.sparkContext.applicationId}/{label}"
+def lasting_dir(spark: SparkSession, label: str) -> str:
+    """A folder that later applications find again, e.g. for trained models.
+
+    Spark gives each application its own folder inside ``spark.checkpoint.dir``;
+    this one lies beside them.
+    """
+    own = checkpoint_root(spark).rstrip("/")
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or own.rpartition('/')[0]).rstrip('/')}/{_SUBDIR}/{label}"

@@ -70,13 +70,15 @@ def test_command_line_jobs_are_dataframe_jobs():
 
 
 def test_outputs_go_under_the_session_checkpoint_folder(spark):
-    from barsmith.workspace import checkpoint_root, new_run_dir, session_dir, work_root
+    from barsmith.workspace import checkpoint_root, lasting_dir, new_run_dir, work_root
     root = checkpoint_root(spark)
     assert root == spark.sparkContext.getCheckpointDir()
     assert work_root(spark).startswith(root)
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(work_root(spark))
-    assert spark.sparkContext.applicationId in session_dir(spark, "models")
+    # A later application has a checkpoint folder of its own, and finds the same lasting folder.
+    own = root.rpartition("/")[2]
+    assert lasting_dir(spark, "models").endswith("/barsmith/models") and own not in lasting_dir(spark, "models")
 
 
 def test_command_line_publishes_a_version(spark, sf001, scratch):
