@@ -16,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from barsmith.plans import bars, ingest, models, refresh, reports
+from barsmith.plans import bars, history, ingest, models, refresh, reports
 from barsmith.sources.versioned import commit_version
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import cast_price, cast_volume, parse_dates
+from barsmith.workspace import written
 
 OHLCV = ("open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
@@ -115,22 +116,23 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
     'bad_date', then 'duplicate' (a smaller oid holds the same key), then
     'missing_value' (a NULL or NaN value).
 
-    The first oid of each key comes from a partial aggregate (repeated
-    documents combine map-side) and is matched back on the document id, which
-    is unique, so the join spreads evenly however skewed the keys are.
+    Only keys that hold more than one document need a second look. A partial
+    aggregate finds them with their smallest oid; they are written, so Spark
+    knows how few they are before it joins the documents to them.
     """
     missing = F.lit(False)
     for c in OHLCV:
         missing = missing | F.col(c).isNull() | F.isnan(F.col(c))
     docs = parsed_documents(raw).select("oid", "symbol", "raw_date", "date", missing.alias("missing"))
-    firsts = (docs.where(F.col("date").isNotNull())
-              .groupBy("symbol", "date").agg(F.min("oid").alias("oid"))
-              .select("oid", F.lit(True).alias("first")))
-    reason = (F.when(F.col("date").isNull(), "bad_date")
-              .when(F.col("first").isNull(), "duplicate")
+    repeated = written(docs.where(F.col("date").isNotNull())
+                       .groupBy("symbol", "date").agg(F.min("oid").alias("first"), F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") > 1).drop("n"), "repeated_keys").alias("repeated")
+    same_key = docs["symbol"].eqNullSafe(F.col("repeated.symbol")) & (docs["date"] == F.col("repeated.date"))
+    reason = (F.when(docs["date"].isNull(), "bad_date")
+              .when(F.col("oid") != F.col("first"), "duplicate")
               .when(F.col("missing"), "missing_value"))
-    return (docs.join(firsts, "oid", "left")
-            .select("oid", "symbol", "raw_date", reason.alias("reason"))
+    return (docs.join(repeated, same_key, "left")
+            .select("oid", docs["symbol"], "raw_date", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -19,6 +19,7 @@ from barsmith.functions import day_of_week, month_of_year
 from barsmith.operators import cleaning
 from barsmith.operators.cleaning import OHLCV, clean_bars, first_documents, cast_ohlcv
 from barsmith.spec import FeatureSpec
+from barsmith.workspace import written
 
 CUTOFF = date(2023, 12, 31)
 KEYS = ("symbol", "date")
@@ -76,16 +77,16 @@ def history_tail(raw: DataFrame, cutoff: date, rows: int) -> DataFrame:
     Each symbol's tail start is the ``rows``-th latest of its distinct dates,
     taken from one partial aggregate over the (symbol, date) columns: a set of
     dates per symbol, at most one entry per calendar day, so it is bounded
-    however many documents repeat a day. The documents are then joined to
-    that one-row-per-symbol table (broadcast once its measured size is
-    small), so only the tail and the rows after the cutoff go on to
-    deduplication and windowing.
+    however many documents repeat a day. That table, a row per symbol, is
+    written first: Spark then knows its size and need not shuffle the
+    documents to meet it, and only the tail and the rows after the cutoff go
+    on to deduplication and windowing.
     """
     docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
     days = F.sort_array(F.collect_set("date"), asc=False)
-    starts = (docs.where(F.col("date") <= F.lit(cutoff)).groupBy("symbol").agg(days.alias("_days"))
-              .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(rows)),
-                                           F.array_min("_days")).alias("_tail_start")))
+    starts = written(docs.where(F.col("date") <= F.lit(cutoff)).groupBy("symbol").agg(days.alias("_days"))
+                     .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(rows)),
+                                                  F.array_min("_days")).alias("_tail_start")), "tail_starts")
     # One pass over the documents: rows after the cutoff, or in the tail.
     keep = (F.col("date") > F.lit(cutoff)) | (F.col("date") >= F.col("_tail_start"))
     return docs.join(starts, "symbol", "left").where(keep).drop("_tail_start")
@@ -101,8 +102,8 @@ def training_features_since(raw: DataFrame, marks: DataFrame,
     distinct dates at or before it are deduplicated and windowed, so a daily
     refresh costs in proportion to the new bars, not the history. The tail
     start comes from one partial per-symbol aggregate of dates (bounded by
-    the calendar); ``marks`` has one row per symbol and is broadcast once its
-    measured size is small.
+    the calendar) and is written, a row per symbol; pass ``marks`` as a
+    written table too, so that Spark knows the size of both.
     """
     if spec.missing == "drop":
         full = training_features(raw, spec).join(marks.select("symbol", F.col("last_date").alias("_since")),
@@ -113,9 +114,9 @@ def training_features_since(raw: DataFrame, marks: DataFrame,
     docs = (cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
             .join(since, "symbol", "left"))
     days = F.sort_array(F.collect_set("date"), asc=False)
-    starts = (docs.where(F.col("date") <= F.col("_since")).groupBy("symbol").agg(days.alias("_days"))
-              .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(spec.max_lookback)),
-                                           F.array_min("_days")).alias("_tail_start")))
+    starts = written(docs.where(F.col("date") <= F.col("_since")).groupBy("symbol").agg(days.alias("_days"))
+                     .select("symbol", F.coalesce(F.try_element_at("_days", F.lit(spec.max_lookback)),
+                                                  F.array_min("_days")).alias("_tail_start")), "tail_starts")
     keep = (F.col("_since").isNull() | (F.col("date") > F.col("_since"))
             | (F.col("date") >= F.col("_tail_start")))
     needed = docs.join(starts, "symbol", "left").where(keep).drop("_since", "_tail_start")

@@ -7,6 +7,10 @@ and no shuffle beyond finding the last bar.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from barsmith.functions import add_days, day_of_week, month_of_year, seeded_unif
 from barsmith.operators import cleaning
 from barsmith.operators.cleaning import OHLCV
 from barsmith.spec import FeatureSpec
+from barsmith.workspace import written
 
 SEED = 42
 VOLATILITY = 0.02
@@ -34,13 +39,13 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 def latest_clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
     """:func:`latest_bars` of the clean bars, read straight from stored
     documents: each symbol's greatest valid date comes from a partial
-    ``max`` aggregate, and only the documents of that date (joined to the
-    one-row-per-symbol result, broadcast once its measured size is small) are
-    deduplicated and cleaned; the rest of the history is never shuffled."""
+    ``max`` aggregate, which is written (a row per symbol) so that Spark knows
+    its size, and only the documents of that date are deduplicated and
+    cleaned."""
     if missing == "drop":
         return latest_bars(cleaning.clean_bars(raw, missing, numeric))
     docs = cleaning.parsed_documents(raw).where(F.col("date").isNotNull())
-    newest = docs.groupBy("symbol").agg(F.max("date").alias("date"))
+    newest = written(docs.groupBy("symbol").agg(F.max("date").alias("date")), "newest_dates")
     last = docs.join(newest, ["symbol", "date"], "left_semi")
     return cleaning.clean_documents(last, missing, numeric)
 
@@ -92,3 +97,37 @@ def future_features(latest: DataFrame, spec: FeatureSpec = FeatureSpec(), seed:
                     *[p.alias(c) for c in spec.average_columns],
                     *[lag_value.alias(c) for c in spec.lag_columns],
                     "projected_close"))
+
+
+def forecast_bands(raw: DataFrame, seed: int = SEED, horizon: int = HORIZON, paths: int = 10_000) -> DataFrame:
+    """Low, median and high price (5%, 50% and 95% quantiles) of each symbol's
+    next ``horizon`` trading days.
+
+    A path starts at the symbol's last stored close and multiplies it, step
+    by step, with one of the symbol's past daily changes, drawn with
+    replacement. Closes that are missing, infinite or not above 0 take no
+    part; a symbol without any change has no band. The draws depend on
+    ``seed`` and the symbol alone. One symbol's history, at most one close per
+    day, is all that a task holds of it at once.
+    """
+    close = F.col("close")
+    closes = (cleaning.first_documents(raw, ("close",)).where((close > 0) & (close < float("inf")))
+              .select("symbol", "date", "close"))
+
+    def bands(history: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("date")
+        symbol, last = history["symbol"].iloc[0], history.iloc[-1]
+        values = history["close"].to_numpy()
+        changes = values[1:] / values[:-1]
+        steps = np.arange(1, horizon + 1 if len(changes) else 1)
+        draws = np.random.default_rng([seed, zlib.crc32(str(symbol).encode())])
+        prices = np.full(paths, last["close"])
+        rows = []
+        for step in steps:
+            prices = prices * draws.choice(changes, paths)
+            rows.append((symbol, step, last["date"], last["close"],
+                         *np.quantile(prices, (0.05, 0.5, 0.95), method="inverted_cdf")))
+        return pd.DataFrame(rows, columns=["symbol", "step", "last_date", "last_close", "low", "median", "high"])
+
+    return closes.groupBy("symbol").applyInPandas(
+        bands, "symbol string, step int, last_date date, last_close double, low double, median double, high double")

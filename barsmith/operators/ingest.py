@@ -5,8 +5,8 @@ Landed quotes are the largest table and one symbol may hold a large share of
 them, so nothing here groups or windows by symbol alone over raw quotes:
 versions of a quote collapse with a partial ``max_by`` on (symbol, day), and
 per-symbol counts are pre-aggregated by (symbol, day) or by fetch first. The
-plan table (one row per watched symbol) is the small side of every join, which
-adaptive execution broadcasts once its measured size is known to be small.
+plan table (one row per watched symbol) is the small side of every join: pass
+it as a written table, so that Spark knows its size before it plans the join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import add_days, format_dates, parse_dates
+from barsmith.workspace import written
 
 AS_OF = date(2024, 12, 31)
 VALUES = ("Open", "High", "Low", "Close", "Volume")
@@ -111,7 +112,7 @@ def ingest_counts(appended: DataFrame) -> DataFrame:
 def skipped_quotes(quotes: DataFrame, watchlist: DataFrame, latest: DataFrame) -> DataFrame:
     """Landed quotes of active symbols dated on or before the stored mark, which
     an increment never requests: rows, distinct days and latest landing."""
-    marks = active_symbols(watchlist).join(latest, "symbol", "inner")
+    marks = written(active_symbols(watchlist).join(latest, "symbol", "inner"), "marks")
     per_day = (quotes.select("symbol", quote_day().alias("date"), "landed_at")
                .join(marks, "symbol", "inner")
                .where(F.col("date") <= F.col("last_date"))
@@ -169,21 +170,25 @@ def stale_stored_bars(compacted: DataFrame, latest_quotes: DataFrame) -> DataFra
     return pairs.where(~F.col("stored_close").eqNullSafe(F.col("landed_close")))
 
 
-def quarantine_bad_quotes(quotes: DataFrame) -> DataFrame:
-    """Landed rows that cannot be a real trading bar, with the first failing
-    reason: missing_price, non_positive, high_below_low, weekend."""
+def quote_fault() -> Column:
+    """Why a landed row cannot be a real trading bar, the first of: missing_price,
+    non_positive, high_below_low, weekend. NULL for a valid row."""
     prices = ("Open", "High", "Low", "Close")
     missing = F.lit(False)
     non_positive = F.lit(False)
     for c in prices:
         missing = missing | F.col(c).isNull() | F.isnan(c)
         non_positive = non_positive | (F.col(c) <= 0)
-    day = quote_day()
-    reason = (F.when(missing, "missing_price")
-              .when(non_positive, "non_positive")
-              .when(F.col("High") < F.col("Low"), "high_below_low")
-              .when(F.dayofweek(day).isin(1, 7), "weekend"))
-    return (quotes.select("fetch_id", "symbol", day.alias("date"), reason.alias("reason"))
+    return (F.when(missing, "missing_price")
+            .when(non_positive, "non_positive")
+            .when(F.col("High") < F.col("Low"), "high_below_low")
+            .when(F.dayofweek(quote_day()).isin(1, 7), "weekend"))
+
+
+def quarantine_bad_quotes(quotes: DataFrame) -> DataFrame:
+    """Landed rows that cannot be a real trading bar, with the first failing
+    reason (see :func:`quote_fault`)."""
+    return (quotes.select("fetch_id", "symbol", quote_day().alias("date"), quote_fault().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

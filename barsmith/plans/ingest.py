@@ -15,7 +15,7 @@ from barsmith.plans.common import publish_parquet, tables
 from barsmith.sources.bar_store import append_bars, create_append_location, read_bars
 from barsmith.sources.schemas import NEW_BARS_SCHEMA
 from barsmith.sources.versioned import commit_version, read_current
-from barsmith.workspace import new_run_dir
+from barsmith.workspace import new_run_dir, written
 
 AS_OF = ingest.AS_OF
 MARKS_SCHEMA = "symbol string, last_date date"
@@ -44,7 +44,8 @@ def fetch_quotes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     """Landed quote rows the fetch plan asks for, from each planned symbol's start date
     up to ``as_of``; repeats kept."""
     t = tables(spark, data_dir)
-    return ingest.fetch_quotes(t.quote_feed, fetch_plan(spark, data_dir, as_of), as_of)
+    plan = written(fetch_plan(spark, data_dir, as_of), "fetch_plan")
+    return ingest.fetch_quotes(t.quote_feed, plan, as_of)
 
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

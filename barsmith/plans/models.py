@@ -24,7 +24,7 @@ from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
 from barsmith.sources.versioned import commit_version
 from barsmith.spec import FeatureSpec
-from barsmith.workspace import lasting_dir, new_run_dir
+from barsmith.workspace import lasting_dir, new_run_dir, written
 
 TRAINING = FeatureSpec()
 CUTOFF = features.CUTOFF
@@ -185,9 +185,12 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasti
     model, spec = saved_gbt(spark, data_dir)
     t = tables(spark, data_dir)
     latest = forecasting.latest_clean_bars(t.bar_store, spec.missing, spec.numeric)
-    scored = modeling.score(model, forecasting.future_features(latest, spec, seed)).select(
-        "symbol", "step", "date", "projected_close", F.col("prediction").alias("predicted_close"))
-    actual = (ingest_ops.dedupe_quotes(t.quote_feed)
+    scored = written(modeling.score(model, forecasting.future_features(latest, spec, seed)).select(
+        "symbol", "step", "date", "projected_close", F.col("prediction").alias("predicted_close")), "forecast")
+    # Only quotes of forecast days are deduplicated: at most ten days a symbol.
+    landed = (t.quote_feed.withColumn("day", ingest_ops.quote_day())
+              .join(scored.select("symbol", F.col("date").alias("day")), ["symbol", "day"], "left_semi").drop("day"))
+    actual = (ingest_ops.latest_versions(landed, values=("Close",))
               .where(F.col("Close").isNotNull() & ~F.isnan("Close"))
               .select("symbol", "date", F.col("Close").alias("actual_close")))
     return (scored.join(actual, ["symbol", "date"], "inner")

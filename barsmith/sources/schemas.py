@@ -54,6 +54,14 @@ WATCHLIST_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+# Days on which an exchange was closed.
+TRADING_CALENDAR_SCHEMA = T.StructType([
+    T.StructField("closure_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("name", T.StringType()),
+])
+
 API_LOOKUPS_SCHEMA = T.StructType([
     T.StructField("lookup_id", T.LongType()),
     T.StructField("endpoint", T.StringType()),

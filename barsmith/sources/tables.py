@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from barsmith.sources.bar_store import read_bars
 from barsmith.sources.schemas import (
     API_LOOKUPS_SCHEMA, BAR_STORE_SCHEMA, FETCH_RUNS_SCHEMA, QUOTE_FEED_SCHEMA,
-    WATCHLIST_SCHEMA,
+    TRADING_CALENDAR_SCHEMA, WATCHLIST_SCHEMA,
 )
 
 
@@ -43,6 +43,10 @@ class Tables:
     def watchlist(self) -> DataFrame:
         return self._read("watchlist", WATCHLIST_SCHEMA)
 
+    @property
+    def trading_calendar(self) -> DataFrame:
+        return self._read("trading_calendar", TRADING_CALENDAR_SCHEMA)
+
     @property
     def api_lookups(self) -> DataFrame:
         return self._read("api_lookups", API_LOOKUPS_SCHEMA)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "barsmith"
 
@@ -52,3 +52,15 @@ def lasting_dir(spark: SparkSession, label: str) -> str:
     """
     own = checkpoint_root(spark).rstrip("/")
     return f"{(spark.conf.get('spark.checkpoint.dir', None) or own.rpartition('/')[0]).rstrip('/')}/{_SUBDIR}/{label}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new run folder and read back.
+
+    Later steps read these rows instead of computing them again, and Spark
+    plans with their real size: it broadcasts a small table at once, and
+    merges a large one, rather than shuffling what it is joined to first.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

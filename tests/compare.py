@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
-TABLES = ("bar_store", "quote_feed", "fetch_runs", "watchlist", "api_lookups")
+TABLES = ("bar_store", "quote_feed", "fetch_runs", "watchlist", "api_lookups", "trading_calendar")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in filter(lambda name: os.path.exists(f"{data_dir}/{name}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

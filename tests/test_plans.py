@@ -1,7 +1,7 @@
 """Plan shape: one shuffle for all window features, no Python in the hot
 path, pruned and pushed-down scans."""
 
-from barsmith.operators import features
+from barsmith.operators import features, forecasting
 from barsmith.plans import bars, ingest
 from barsmith.plans.common import tables
 
@@ -59,12 +59,20 @@ def test_run_date_bound_reaches_the_quote_scan(spark, sf001):
     assert "LessThan(Date,2025-01-01T00:00)" in text
 
 
-def test_scoring_rows_shuffle_only_a_tail_of_history(spark, sf001):
-    text = _physical(features.training_features_after(tables(spark, sf001).bar_store))
-    # Tail starts come from a partial per-symbol aggregate over the dates
-    # (combined map-side); no window runs over the raw documents.
-    assert "partial_collect_set" in text
-    assert "dense_rank" not in text and "row_number" not in text
+def test_big_tables_are_not_shuffled_to_meet_a_row_per_symbol(spark, sf01):
+    """With a broadcast threshold between the small tables' size and the big ones', Spark knows at once which side
+    is small: raw documents and quotes are joined where they lie."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        store = tables(spark, sf01).bar_store
+        for df in (features.training_features_after(store), features.serving_features_after(store),
+                   forecasting.latest_clean_bars(store), ingest.fetch_quotes(spark, sf01),
+                   ingest.skipped_quotes(spark, sf01)):
+            text = _physical(df)
+            assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_restart_features_push_the_cutoff_to_the_scan(spark, sf001):
