@@ -36,7 +36,11 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``ngram`` and ``count`` over every whole ``text``; each task adds up its own part first."""
+    """``ngram`` and ``count`` over every whole ``text``.
+
+    Each task adds up its own part and sends every n-gram once. There is one task per core, however many pieces the
+    table is stored in, so what is sent does not grow with their number.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_BOUND, np.int64)
         for batch in passes(batches):
@@ -45,7 +49,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         for part in np.array_split(found, len(found) // 100_000 + 1):
             yield pa.RecordBatch.from_pydict({"ngram": pa.array(part, pa.int32()), "count": total[part]})
 
-    return texts.select("text").mapInArrow(count, "ngram int, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.select("text").coalesce(cores).mapInArrow(count, "ngram int, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
 def token_losses(counts: DataFrame, smoothing: float = 5.0) -> np.ndarray:
