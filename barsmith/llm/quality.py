@@ -20,6 +20,8 @@ _KIND[48:58], _KIND[65:91], _KIND[97:123], _KIND[128:], _KIND[32], _KIND[10] = 0
 for _i, _mark in enumerate(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"):
     _KIND[_mark] = min(7 + _i, _KINDS - 1)
 FEATURES = _KINDS * _KINDS + 1
+#: Text bytes and rows of one block: a row has over a thousand features and is compared with thousands of vectors.
+BLOCK = {"max_bytes": 1 << 20, "max_rows": 512}
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -77,7 +79,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample: int = 4096) -> Qu
     chosen = labels.filter("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "label").limit(sample)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in passes(batches):
+        for batch in passes(batches, **BLOCK):
             x = features(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "label": batch.column("label"),
                                               "features": pa.array([r.tobytes() for r in x], pa.binary())})
@@ -104,7 +106,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, column: str = "sc
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [shared.value.score(features(part.column(0))) for part in passes(iter([batch]))]
+        parts = [shared.value.score(features(part.column(0))) for part in passes(iter([batch]), **BLOCK)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn(column, score("text"))

@@ -31,14 +31,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def passes(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = PASS_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``max_bytes`` of text, never inside a document."""
+           max_bytes: int = PASS_BYTES, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``max_bytes`` of text and at most ``max_rows`` rows, never inside a document."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
+            end = min(max(end, start + 1), batch.num_rows, start + (max_rows or batch.num_rows))
             yield batch.slice(start, end - start)
             start = end
 
