@@ -149,13 +149,15 @@ def keep_one_per_group(docs: DataFrame, *, shingle_words: int = 4, max_bits: int
 
     Rows without an id come last; among rows with the same id, the one with the smallest text hash stays.
     """
-    name = "__fingerprint"
-    marked = with_fingerprint(docs, shingle_words, name)
-    keys = written(marked.select("doc_id", F.col(name).alias("fingerprint")), "fingerprints")
-    groups = fingerprint_groups(keys, max_bits)
-    # Only the fingerprint of the group's smallest id can hold the document that stays.
-    chosen = (keys.join(groups, "fingerprint")
-              .groupBy("root").agg(F.min_by("fingerprint", F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias(name)))
-    order = Window.partitionBy(name).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return (marked.join(chosen.select(name), name, "left_semi").withColumn("__rank", F.row_number().over(order))
+    keys = ["__text", "__row"]
+    keyed = docs.withColumns({"__text": F.xxhash64("text"), "__row": F.xxhash64(F.lit(1), "doc_id", "text")})
+    marked = written(with_fingerprint(keyed.select("doc_id", "text", *keys), shingle_words).drop("text"), "fingerprints")
+    # The first row of each fingerprint, then of each group: copies are reduced before they meet.
+    first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *keys)
+    chosen = (marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+              .join(fingerprint_groups(marked, max_bits), "fingerprint")
+              .groupBy("root").agg(F.min("first").alias("first")).select("first.__text", "first.__row"))
+    # Rows that are equal in id and text are one choice, of which one row stays.
+    order = Window.partitionBy(*keys).orderBy(*keys)
+    return (keyed.join(chosen, keys, "left_semi").withColumn("__rank", F.row_number().over(order))
             .filter("__rank = 1").select(*docs.columns))
