@@ -64,7 +64,7 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document without runs of three lines or more that occurred earlier."""
+    """Each document without runs of three lines or 20 words or more that occurred earlier."""
     return lines.remove_repeated_lines(table(spark, tables_dir, "documents"))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from barsmith.llm.winnowing import Units, repeats
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more consecutive lines that occurred earlier, and keep its first copy.
+def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 20) -> DataFrame:
+    """Delete every run of consecutive lines that occurred earlier, and keep its first copy.
 
+    A run counts if it has ``min_lines`` lines or ``min_words`` words, so one long line is enough.
     Window minima over line hashes are the fingerprints that find the runs (see ``winnowing``). Earlier means
     in a document with a smaller ``doc_id``, or further up in the same one. Lines are compared without the
     white space around them; lines of white space alone do not count and stay.
@@ -33,4 +34,4 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
                                            "n_removed": removed, "kept": pa.array(texts, pa.string())})
 
     return repeats(docs, finish, "doc_id long, n_lines long, n_removed long, kept string",
-                   unit="line", length=min_lines, seed_length=1, keep_first=True)
+                   unit="line", length=min_lines, seed_length=1, keep_first=True, min_words=min_words)

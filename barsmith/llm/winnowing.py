@@ -19,6 +19,9 @@ windows that it *owns* (those that occur nowhere else or, with
 ``keep_first``, first there). Everything else in it is a repeat. A passage
 that a third of the corpus shares is therefore one counted row per task.
 
+Shorter windows can take part as well if they hold many words. Each of them is
+a run of its own, with an anchor that nothing else has.
+
 Hashes have 64 bits each for anchor and run; a repeat is decided by both.
 """
 
@@ -43,10 +46,9 @@ _BOUNDS = {"word": word_bounds, "line": line_bounds}
 class Units:
     """The units of a batch of texts, and the runs of windows with one anchor."""
 
-    def __init__(self, texts: pa.Array, unit: str, length: int, seed_length: int):
+    def __init__(self, texts: pa.Array, unit: str, length: int, seed_length: int, min_words: int | None = None):
         self.data, self.offsets = text_bytes(texts)
         self.starts, self.ends, self.bounds = _BOUNDS[unit](self.data, self.offsets)
-        self.length = length
         n, width = len(self.starts), length - seed_length + 1
         self.sequences = Sequences(hash_spans(self.data, self.starts, self.ends))
         doc = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
@@ -67,8 +69,28 @@ class Units:
         self.run_starts = inside[first]
         self.anchor = seeds[anchors[first]]
         self.run = self.sequences.hash(self.run_starts, self.run_starts + self.windows - 1 + length)
+        self.lengths = np.full(len(first), length)
+        if min_words is not None:
+            self._add_wordy(doc, length, min_words)
         self.doc = doc[self.run_starts]
 
+    def _add_wordy(self, doc: np.ndarray, length: int, min_words: int) -> None:
+        """Add each window of fewer than ``length`` units that holds ``min_words`` words or more as a run of its own."""
+        words, _, _ = word_bounds(self.data, self.offsets)
+        before = np.append(np.searchsorted(words, self.starts), len(words))
+        starts, lengths = [self.run_starts], [self.lengths]
+        for k in range(1, length):
+            inside = doc[:max(len(doc) - k + 1, 0)] == doc[k - 1:]
+            starts.append(np.flatnonzero(inside & (before[k:] - before[:-k] >= min_words)))
+            lengths.append(np.full(len(starts[-1]), k))
+        old, self.run_starts, self.lengths = len(self.run), np.concatenate(starts), np.concatenate(lengths)
+        added = self.sequences.hash(self.run_starts[old:], self.run_starts[old:] + self.lengths[old:])
+        self.windows = np.concatenate([self.windows, np.ones(len(added), np.int64)])
+        self.anchor, self.run = np.concatenate([self.anchor, mix(added)]), np.concatenate([self.run, added])
+
+    def hash_windows(self, starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        return self.sequences.hash(starts, starts + self.lengths[runs])
+
     def windows_of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start of each window of the chosen runs, and the run it belongs to."""
         count = self.windows[runs]
@@ -77,9 +99,9 @@ class Units:
 
 
 def repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Units, np.ndarray], pa.RecordBatch], schema: str, *,
-            unit: str, length: int, seed_length: int, keep_first: bool) -> DataFrame:
+            unit: str, length: int, seed_length: int, keep_first: bool, min_words: int | None = None) -> DataFrame:
     """Apply ``finish`` to ``docs`` (columns ``doc_id`` BIGINT and ``text``) in batches, with a mask of the
-    units that lie in a repeated window.
+    units that lie in a repeated window: ``length`` units or, if given, fewer with ``min_words`` words or more.
 
     A window is repeated if its units also follow each other anywhere else (the same document included)
     or, with ``keep_first``, earlier: in a document with a smaller ``doc_id`` or further up in the same one.
@@ -88,7 +110,7 @@ def repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Units, np.ndarray
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"))
 
     def units(batch: pa.RecordBatch) -> Units:
-        return Units(batch.column("text"), unit, length, seed_length)
+        return Units(batch.column("text"), unit, length, seed_length, min_words)
 
     def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in passes(batches):
@@ -100,7 +122,7 @@ def repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Units, np.ndarray
             u = units(batch)
             state = _owned(batch, "runs", u.doc, u.run)
             start, run = u.windows_of(np.flatnonzero(state >= OPEN))
-            yield _longs(anchor=u.anchor[run], window=u.sequences.hash(start, start + length),
+            yield _longs(anchor=u.anchor[run], window=u.hash_windows(start, run),
                          place=_places(batch)[u.doc[run]], weight=state[run])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +133,13 @@ def repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, Units, np.ndarray
             settled = np.flatnonzero(state == SETTLED)
             repeated[_first(u.doc[settled], u.run[settled], settled)] = False
             start, run = u.windows_of(np.flatnonzero(repeated))
-            window = u.sequences.hash(start, start + length)
+            window = u.hash_windows(start, run)
             mine = np.flatnonzero((state[run] == OPEN) & (_owned(batch, "windows", u.doc[run], window) >= 0))
             gone = np.ones(len(start), bool)
             gone[_first(u.doc[run[mine]], window[mine], mine)] = False
             cover = np.zeros(len(u.starts) + 1, np.int64)
             np.add.at(cover, start[gone], 1)
-            np.add.at(cover, start[gone] + length, -1)
+            np.add.at(cover, start[gone] + u.lengths[run[gone]], -1)
             yield finish(batch, u, np.cumsum(cover)[:-1] > 0)
 
     runs = (docs.mapInArrow(emit_runs, "anchor long, run long, place long")

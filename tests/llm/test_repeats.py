@@ -61,6 +61,24 @@ def test_lines_match_plain_loop(spark):
         assert sorted((r.doc_id, r.n_lines, r.n_removed) for r in got.collect()) == expected
 
 
+def test_long_lines_match_plain_loop(spark):
+    rng = random.Random(6)
+    pool = [" ".join(f"{i}w{j}" for j in range(rng.choice([1, 4, 9, 12, 30]))) for i in range(25)]
+    rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 5)))) for i in range(80)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for s in range(len(lines)):
+            for e in range(s + 1, min(s + 3, len(lines)) + 1):
+                run = tuple(lines[s:e])
+                if e - s == 3 or len(" ".join(run).split()) >= 20:
+                    gone |= set(range(s, e)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(x for j, x in enumerate(lines) if j not in gone)
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.kept for r in got.collect()} == expected
+
+
 def test_kept_lines(spark):
     rows = [(1, "a\nb\n\nc\nd"), (2, "x\n a\nb \nc\n\ny"), (3, None)]
     got = {r.doc_id: r.kept for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
