@@ -10,24 +10,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.text import Sequences, hash_spans, mix, passes, text_bytes, word_bounds
+from barsmith.llm.text import Sequences, mix, passes, plain_words
 
 #: Benchmark bytes that one pass over the documents looks for; a larger benchmark takes several passes.
 BLOCK_BYTES = 8 << 20
 #: Text bytes of one search, which costs most per call.
 PASS_BYTES = 16 << 20
-#: A-Z count as a-z, ASCII punctuation as white space.
-_PLAIN = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
 _SAMPLED = 3
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(texts)
-    data = _PLAIN[data]
-    starts, ends, bounds = word_bounds(data, offsets)
-    return hash_spans(data, starts, ends), bounds
-
-
 def embed_and_sample(words: np.ndarray, starts: np.ndarray, length: int, repeat: int) -> np.ndarray:
     """One locality-sensitive hash of each window of ``length`` words.
 
@@ -69,7 +60,7 @@ class PassageIndex:
     """
 
     def __init__(self, texts: list[str | None], similarity: float, recall: float, min_words: int):
-        words, bounds = _words(pa.array(texts, pa.large_string()))
+        words, bounds = plain_words(pa.array(texts, pa.large_string()))
         self.items = [words[a:b] for a, b in zip(bounds, bounds[1:])]
         self.allowed = np.array([int((1 - similarity) * len(x) + 1e-9) for x in self.items], np.int64)
         lengths = np.array([len(x) for x in self.items], np.int64)
@@ -109,7 +100,7 @@ class PassageIndex:
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Matches in a batch: row, item and number of edits, once for each row and item."""
-        words, bounds = _words(texts)
+        words, bounds = plain_words(texts)
         none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not self.groups or not len(words):
             return none

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.text import hash_spans, passes, text_bytes, word_bounds
+from barsmith.llm.text import hash_spans, passes, plain_words, text_bytes, word_bounds
 
 #: Byte kinds, whose pairs are counted: digit, upper, lower, non-ASCII, space, line end, other control, then each
 #: punctuation mark (the last ones share a kind).
@@ -20,6 +20,9 @@ _KIND[48:58], _KIND[65:91], _KIND[97:123], _KIND[128:], _KIND[32], _KIND[10] = 0
 for _i, _mark in enumerate(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"):
     _KIND[_mark] = min(7 + _i, _KINDS - 1)
 FEATURES = _KINDS * _KINDS + 1
+#: Words are counted by hash in so many buckets; the first one stands for the document itself.
+BUCKETS = 1 << 16
+WORD_SHARE = 1 / 3
 #: Text bytes and rows of one block: a row has over a thousand features and is compared with thousands of vectors.
 BLOCK = {"max_bytes": 1 << 20, "max_rows": 512}
 
@@ -38,10 +41,54 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(shares, dtype=np.float32, casting="same_kind")
 
 
+class Words:
+    """How often each text has the words of each bucket: parallel arrays, ordered by text and bucket."""
+
+    def __init__(self, text: np.ndarray, bucket: np.ndarray, count: np.ndarray, size: int):
+        self.text, self.bucket, self.count, self.size = text, bucket, count, size
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        words, bounds = plain_words(texts)
+        bucket = (words % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
+        code, count = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * BUCKETS + bucket, return_counts=True)
+        return cls(code // BUCKETS, code % BUCKETS, count, len(texts))
+
+    def weighted(self, rarity: np.ndarray) -> np.ndarray:
+        """The entries of unit rows: damped counts times the rarity of their bucket."""
+        value = (1 + np.log(self.count)) * rarity[self.bucket]
+        norm = np.sqrt(np.bincount(self.text, value ** 2, self.size))
+        return value / np.maximum(norm, 1e-9)[self.text]
+
+
+def _product(row: np.ndarray, column: np.ndarray, value: np.ndarray, size: int, dense: np.ndarray) -> np.ndarray:
+    """A sparse matrix with ``size`` rows times a dense one."""
+    return np.column_stack([np.bincount(row, value * x[column], size) for x in np.ascontiguousarray(dense.T)])
+
+
+def _word_axes(words: Words, value: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of the weighted counts, by subspace iteration."""
+    axes = np.random.default_rng(0).standard_normal((BUCKETS, min(dimensions, words.size)))
+    for _ in range(3):
+        left, _ = np.linalg.qr(_product(words.text, words.bucket, value, words.size, axes))
+        axes, _ = np.linalg.qr(_product(words.bucket, words.text, value, BUCKETS, left))
+    return axes
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.float32(1e-9))
+
+
 @dataclass
 class QualityModel:
-    """Labelled documents as unit vectors in a latent space. ``labels`` holds 0 or 1 for each."""
+    """Labelled documents as unit vectors in a latent space. ``labels`` holds 0 or 1 for each.
+
+    A cosine comes from the words of the text by ``WORD_SHARE``, and else from its shape (see ``features``).
+    """
 
+    rarity: np.ndarray
+    word_axes: np.ndarray
+    word_centre: np.ndarray
     centre: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
@@ -49,48 +96,87 @@ class QualityModel:
     neighbours: int
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15) -> QualityModel:
+    def fit(cls, rows: np.ndarray, words: Words, frequencies: np.ndarray, labels: np.ndarray, dimensions: int = 32,
+            word_dimensions: int = 64, neighbours: int = 15) -> QualityModel:
+        """``frequencies`` tells how many documents of the corpus have each bucket."""
         centre = rows.mean(axis=0)
         scale = np.sqrt(rows.std(axis=0)) + np.float32(1e-3)
         _, _, axes = np.linalg.svd((rows - centre) / scale, full_matrices=False)
-        model = cls(centre, (axes[:dimensions] / scale).T.astype(np.float32), np.zeros((0, 0), np.float32), labels.astype(np.float32), neighbours)
-        model.vectors = model.embed(rows)
+        rarity = np.log((frequencies[0] + 1) / (frequencies + 1)).astype(np.float32)
+        word_axes = _word_axes(words, words.weighted(rarity), word_dimensions).astype(np.float32)
+        model = cls(rarity, word_axes, np.zeros(word_axes.shape[1], np.float32), centre, (axes[:dimensions] / scale).T.astype(np.float32),
+                    np.zeros((0, 0), np.float32), labels.astype(np.float32), neighbours)
+        model.word_centre = model.place_words(words).mean(axis=0)
+        model.vectors = model.embed(rows, words)
         return model
 
-    def embed(self, rows: np.ndarray) -> np.ndarray:
-        out = (rows - self.centre) @ self.axes
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), np.float32(1e-9))
+    def place_words(self, words: Words) -> np.ndarray:
+        value = words.weighted(self.rarity)
+        return _product(words.text, words.bucket, value, words.size, self.word_axes).astype(np.float32) - self.word_centre
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
+    def embed(self, rows: np.ndarray, words: Words) -> np.ndarray:
+        shape, word = _unit((rows - self.centre) @ self.axes), _unit(self.place_words(words))
+        return np.hstack([shape * np.float32((1 - WORD_SHARE) ** 0.5), word * np.float32(WORD_SHARE ** 0.5)])
+
+    def score(self, rows: np.ndarray, words: Words) -> np.ndarray:
         """The share of label 1 among the nearest labelled vectors, each weighted by its cosine to the power 4."""
-        cosine = self.embed(rows) @ self.vectors.T
+        cosine = self.embed(rows, words) @ self.vectors.T
         k = min(self.neighbours, cosine.shape[1])
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 1e-3).astype(float) ** 4
         return (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
 
 
+def document_frequencies(docs: DataFrame, parts: int = 64) -> np.ndarray:
+    """How many documents have a word of each bucket, over every whole ``text``; the first entry counts all documents.
+
+    Each task adds up its own part and sends it as ``parts`` arrays, which are then added up place by place.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in passes(batches):
+            total += np.bincount(Words.of(batch.column("text")).bucket, minlength=BUCKETS)
+            total[0] += batch.num_rows
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "counts": [x.tobytes() for x in total.reshape(parts, -1)]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.int64) for x in rows.column("counts"))
+        return pa.table({"part": rows.column("part")[:1], "counts": [total.tobytes()]})
+
+    schema, out = "part int, counts binary", np.zeros((parts, BUCKETS // parts), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
+        out[row.part] = np.frombuffer(row.counts, np.int64)
+    return out.ravel()
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, *, sample: int = 4096) -> QualityModel | None:
-    """Fit on at most ``sample`` labelled documents, those whose ids have the smallest hashes.
+    """Fit on at most ``sample`` labelled documents, those whose ids have the smallest hashes, and on the word
+    frequencies of all ``docs``.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; other values and NULLs take no part); ``docs`` has ``doc_id`` and ``text``. The bound
-    keeps what the driver fits and every task holds at a few MB. None if no labelled document exists.
+    keeps what the driver fits and every task holds at some ten MB. None if no labelled document exists.
     """
     chosen = labels.filter("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "label").limit(sample)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in passes(batches, **BLOCK):
-            x = features(batch.column("text"))
+            x, words = features(batch.column("text")), Words.of(batch.column("text"))
+            ends = np.searchsorted(words.text, np.arange(1, batch.num_rows))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "label": batch.column("label"),
-                                              "features": pa.array([r.tobytes() for r in x], pa.binary())})
+                                              "features": pa.array([r.tobytes() for r in x], pa.binary()),
+                                              **{k: pa.array([r.astype(np.int32).tobytes() for r in np.split(v, ends)], pa.binary())
+                                                 for k, v in (("buckets", words.bucket), ("counts", words.count))}})
 
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("doc_id", F.col("label").cast("int").alias("label"), "text")
-             .mapInArrow(rows, "doc_id long, label int, features binary").limit(2 * sample).toPandas())
+             .mapInArrow(rows, "doc_id long, label int, features binary, buckets binary, counts binary").limit(2 * sample).toPandas())
     if found.empty:
         return None
     found = found.sort_values(["doc_id", "label", "features"])
-    return QualityModel.fit(np.frombuffer(b"".join(found["features"]), np.float32).reshape(-1, FEATURES), found["label"].to_numpy())
+    bucket, count = (np.frombuffer(b"".join(found[k]), np.int32) for k in ("buckets", "counts"))
+    words = Words(np.repeat(np.arange(len(found)), found["buckets"].str.len() // 4), bucket, count, len(found))
+    return QualityModel.fit(np.frombuffer(b"".join(found["features"]), np.float32).reshape(-1, FEATURES), words,
+                            document_frequencies(docs), found["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, column: str = "score") -> DataFrame:
@@ -106,7 +192,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, column: str = "sc
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [shared.value.score(features(part.column(0))) for part in passes(iter([batch]), **BLOCK)]
+        parts = [shared.value.score(features(part.column(0)), Words.of(part.column(0))) for part in passes(iter([batch]), **BLOCK)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn(column, score("text"))

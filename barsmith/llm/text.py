@@ -18,6 +18,8 @@ PASS_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: A-Z count as a-z, ASCII punctuation as white space.
+_PLAIN = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -109,6 +111,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         at, left = at + 8, left - 8
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words without regard to case and ASCII punctuation, and each document's bounds in them."""
+    data, offsets = text_bytes(texts)
+    data = _PLAIN[data]
+    starts, ends, bounds = word_bounds(data, offsets)
+    return hash_spans(data, starts, ends), bounds
+
+
 class Sequences:
     """Hashes of any stretch of a sequence of 64-bit values, from one running sum.
 

@@ -2,7 +2,7 @@
 
 import random
 
-from barsmith.llm.quality import fit_quality, score_quality
+from barsmith.llm.quality import document_frequencies, fit_quality, score_quality
 
 
 def test_scores_separate_held_out_texts(spark):
@@ -30,3 +30,20 @@ def test_scores_separate_held_out_texts(spark):
     assert fit_quality(docs, known.limit(0)) is None
     assert score_quality(docs, None).filter("score = 0.5").count() == len(rows)
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_words_alone_tell_quality(spark):
+    """Made-up texts of both labels have the same letters, marks and word lengths, and half of their words in common."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeiourtnslm") for _ in range(6)) for _ in range(180)]
+    rows = [(i, " ".join(rng.choice(words[:60] if rng.random() < 0.5 else words[60:120] if i % 3 else words[120:]) for _ in range(60)) + ".") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)], "doc_id long, label int")
+    held = score_quality(docs, fit_quality(docs, labels)).filter("doc_id >= 600").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in held) >= 0.95 * len(held)
+
+
+def test_document_frequencies_cover_all_documents(spark):
+    docs = spark.createDataFrame([("The cat, the dog",), ("CAT!",), (None,), ("dog cat",)], "text string").repartition(3)
+    found = document_frequencies(docs)
+    assert found[0] == 4 and sorted(found[1:][found[1:] > 0]) == [1, 2, 3]
