@@ -9,86 +9,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.text import passes, text_bytes
-
-#: The vocabulary that both models share: a-z, A-Z as one symbol, digits, space and line end, bytes of non-ASCII
-#: characters in eight classes, groups of punctuation, and the rest. It bounds a table of all n-grams.
-SYMBOLS, ORDER = 48, 4
-_SYMBOL = np.full(256, 47, np.uint8)
-_SYMBOL[97:123] = np.arange(26)
-_SYMBOL[65:91], _SYMBOL[48:58], _SYMBOL[[9, 11, 12, 13, 32]], _SYMBOL[10] = 26, 27, 28, 29
-_SYMBOL[128:] = 30 + np.arange(128) % 8
-for _i, _marks in enumerate((b".", b",", b"!?", b"'\"`", b"-_/\\", b"|", b"*", b"#$%&@", b"()[]{}<>")):
-    _SYMBOL[list(_marks)] = 38 + _i
-_BOUND = SYMBOLS ** ORDER
-
-
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the n-gram that ends at each byte, and each text's bounds. Texts begin as after a line end."""
-    data, offsets = text_bytes(texts)
-    size = np.diff(offsets)
-    symbols = np.full(len(data) + (ORDER - 1) * len(size), 29, np.int32)
-    symbols[np.arange(len(data)) + np.repeat(np.arange(1, len(size) + 1) * (ORDER - 1), size)] = _SYMBOL[data]
-    code = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int32)
-    for i in range(ORDER):
-        code = code * SYMBOLS + symbols[i:i + len(code)]
-    return code[np.arange(len(data)) + np.repeat(np.arange(len(size)) * (ORDER - 1), size)], offsets
+from barsmith.llm.storage import written
+from barsmith.llm.text import hash_spans, passes, text_bytes, word_bounds
 
+#: What stands before the first word of a text.
+_START = np.uint64(0)
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``ngram`` and ``count`` over every whole ``text``.
 
-    Each task adds up its own part and sends every n-gram once. There is one task per core, however many pieces the
-    table is stored in, so what is sent does not grow with their number.
-    """
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, that of the word before it, and each text's bounds in them."""
+    data, offsets = text_bytes(texts)
+    starts, ends, bounds = word_bounds(data, offsets)
+    word = hash_spans(data, starts, ends)
+    before = np.concatenate([[_START], word[:-1]])[:len(word)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = _START
+    return before, word, bounds
+
+
+def count_pairs(docs: DataFrame, *, by_text: bool) -> DataFrame:
+    """``before``, ``word`` and ``count`` over every whole ``text``: for each ``place`` of ``docs``, or for slices of the table."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_BOUND, np.int64)
         for batch in passes(batches):
-            total += np.bincount(ngrams(batch.column("text"))[0], minlength=_BOUND)
-        found = np.flatnonzero(total)
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_pydict({"ngram": pa.array(part, pa.int32()), "count": total[part]})
-
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.select("text").coalesce(cores).mapInArrow(count, "ngram int, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
+            before, word, bounds = word_pairs(batch.column("text"))
+            text = np.repeat(np.arange(batch.num_rows) if by_text else np.zeros(batch.num_rows, np.int64), np.diff(bounds))
+            order = np.lexsort((word, before, text))
+            before, word, text = before[order], word[order], text[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
+            columns = {"before": before[first].view(np.int64), "word": word[first].view(np.int64), "count": np.diff(np.append(first, len(word)))}
+            if by_text:
+                columns["place"] = batch.column("place").take(pa.array(text[first]))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(count, "before long, word long, count long" + ", place long" * by_text)
+
+
+def pair_losses(docs: DataFrame, target: DataFrame, smoothing: float = 5.0) -> DataFrame:
+    """For each pair of words that occurs, the negative log2 chance of ``word`` after ``before`` in both models.
+
+    Pairs lean on single words, and these on an even chance for all words of both sides, each with the weight of
+    ``smoothing`` occurrences. The tables grow with the corpus and stay distributed.
+    """
+    def sums(suffix: str) -> list:
+        return [F.sum(side).alias(f"{side}{suffix}") for side in ("background", "target")]
 
+    sides = [count_pairs(x.select("text"), by_text=False).select("before", "word", *columns) for x, columns in (
+        (docs, (F.col("count").alias("background"), F.lit(0).cast("long").alias("target"))),
+        (target, (F.lit(0).cast("long").alias("background"), F.col("count").alias("target"))))]
+    # Written once, as four tables are made from it.
+    pairs = written(sides[0].union(sides[1]).groupBy("before", "word").agg(*sums("")), "word-pairs")
+    words = pairs.groupBy("word").agg(*sums("_word"))
+    befores = pairs.groupBy("before").agg(*sums("_before"))
+    totals = pairs.groupBy("word").agg(*sums("")).agg(F.count("*").alias("words"), *sums("_all"))
 
-def token_losses(counts: DataFrame, smoothing: float = 5.0) -> np.ndarray:
-    """For each n-gram, the negative log2 chance of its last symbol after the others.
+    def loss(side: str):
+        single = (F.col(f"{side}_word") + smoothing / F.col("words")) / (F.col(f"{side}_all") + smoothing)
+        return -F.log2((F.col(side) + smoothing * single) / (F.col(f"{side}_before") + smoothing))
 
-    Each order leans on the next lower one with the weight of ``smoothing`` occurrences. The n-grams that occur come to
-    the driver; the vocabulary bounds them to ``SYMBOLS ** ORDER`` (5.3 million), whatever the corpus.
-    """
-    rows = counts.toPandas()
-    count = np.zeros(_BOUND, np.float32)
-    count[rows["ngram"].to_numpy()] = rows["count"]
-    chance = np.full(1, 1 / SYMBOLS, np.float32)
-    for order in range(1, ORDER + 1):
-        now = count.reshape(-1, SYMBOLS ** order).sum(axis=0, dtype=np.float64).astype(np.float32).reshape(-1, SYMBOLS)
-        lower = chance.reshape(-1, SYMBOLS) if order > 1 else np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-        # The history without its first symbol repeats for each such symbol.
-        lower = np.tile(lower, (len(now) // len(lower), 1))
-        chance = ((now + smoothing * lower) / (now.sum(axis=1, keepdims=True) + smoothing)).astype(np.float32).ravel()
-    return -np.log2(chance)
+    return (pairs.join(words, "word").join(befores, "before").crossJoin(F.broadcast(totals))
+            .select("before", "word", loss("target").alias("target_loss"), loss("background").alias("background_loss")))
 
 
 def score_likeness(docs: DataFrame, target: DataFrame) -> DataFrame:
     """How much better a model of ``target`` predicts each document than a model of all ``docs`` does.
 
-    Both models have the same symbols, order and smoothing, and are counted over every text of their side. Returns one row per
-    document: ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` (bits per token) and ``score``, background minus
-    target: above 0, the document is more like the target. NULL and empty texts have no tokens, losses of 0 and score 0.
-    An empty target predicts all symbols alike.
+    Both models predict each word from the one before it, with the same words and smoothing, and are counted over every text
+    of their side. Words are compared unchanged. Returns one row per document: ``doc_id``, ``n_tokens``, ``target_loss`` and
+    ``background_loss`` (bits per word) and ``score``, background minus target: above 0, the document is more like the target.
+    NULL and empty texts have no tokens, losses of 0 and score 0. An empty target predicts all words alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((token_losses(count_ngrams(target)), token_losses(count_ngrams(docs))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in passes(batches):
-            code, offsets = ngrams(batch.column("text"))
-            size = np.diff(offsets)
-            sums = [np.concatenate([[0], np.cumsum(table[code], dtype=np.float64)])[offsets] for table in shared.value]
-            losses = [np.diff(x) / np.maximum(size, 1) for x in sums]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": size, "target_loss": losses[0],
-                                              "background_loss": losses[1], "score": losses[1] - losses[0]})
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    # Rows with equal ids and texts share a place; their sums and counts grow alike, so the means stay right.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
+    found = (count_pairs(docs.select("place", "text"), by_text=True).join(pair_losses(docs, target), ["before", "word"])
+             .groupBy("place").agg(F.sum("count").alias("counted"), *(F.sum(F.col("count") * F.col(x)).alias(x) for x in ("target_loss", "background_loss"))))
+
+    @F.arrow_udf("long")
+    def n_words(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(np.diff(word_bounds(*text_bytes(x.column(0)))[2]) for x in passes(iter([batch])))]))
+
+    mean = {x: F.coalesce(F.col(x) / F.col("counted"), F.lit(0.0)) for x in ("target_loss", "background_loss")}
+    return (docs.select("doc_id", "place", n_words("text").alias("n_tokens")).join(found, "place", "left")
+            .select("doc_id", "n_tokens", *(v.alias(k) for k, v in mean.items()), (mean["background_loss"] - mean["target_loss"]).alias("score")))

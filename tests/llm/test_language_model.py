@@ -1,6 +1,7 @@
 """Language-model likeness on made-up texts of two kinds, and losses that are chances."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -24,8 +25,30 @@ def test_target_like_texts_score_higher(spark):
     assert language_model.score_likeness(docs.limit(0), target.limit(0)).count() == 0
 
 
-def test_losses_are_chances(spark):
-    counts = language_model.count_ngrams(spark.createDataFrame([("the cat, the DOG 12",), ("é",)], "text string"))
-    assert counts.agg({"count": "sum"}).first()[0] == 21
-    chances = 2.0 ** -language_model.token_losses(counts).reshape(-1, language_model.SYMBOLS)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
+def test_losses_match_plain_loop(spark):
+    texts = ["the cat saw the dog", "The cat", "ñu é ñu", "the dog saw é", "the cat saw the dog"]
+    docs = spark.createDataFrame([(min(i, 3), t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
+    sides = {"background_loss": [*texts, texts[0]], "target_loss": texts[2:4]}
+    words = {w for t in texts for w in t.split()}
+    got = {(r.doc_id, r.n_tokens, r.target_loss, r.background_loss) for r in language_model.score_likeness(docs, docs.filter("text IN ('ñu é ñu', 'the dog saw é')")).collect()}
+    chances = {}
+    for side, own in sides.items():
+        pairs = Counter(p for t in own for p in zip(["", *t.split()], t.split()))
+        single, before = Counter(), Counter()
+        for (b, w), n in pairs.items():
+            single[w] += n
+            before[b] += n
+        chances[side] = {(b, w): (pairs[b, w] + 5 * (single[w] + 5 / len(words)) / (single.total() + 5)) / (before[b] + 5) for b in {"", *words} for w in words}
+        for b in {"", *words}:
+            assert np.isclose(sum(chances[side][b, w] for w in words), 1)
+    for i, text in enumerate(texts):
+        loss = {s: -np.mean([np.log2(c[p]) for p in zip(["", *text.split()], text.split())]) for s, c in chances.items()}
+        assert any(r[:2] == (min(i, 3), len(text.split())) and np.allclose(r[2:], (loss["target_loss"], loss["background_loss"])) for r in got)
+
+
+def test_letters_of_other_scripts_and_case_count(spark):
+    """Made-up texts that differ in accents or case alone."""
+    rows = [(i, " ".join([("é", "ñ", "Ab", "aB")[i % 4]] * 20)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_likeness(docs, docs.filter("doc_id % 2 = 0")).collect()}
+    assert min(score[i] for i in range(0, 40, 2)) > 0 > max(score[i] for i in range(1, 40, 2))
