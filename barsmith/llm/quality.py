@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.text import hash_spans, passes, plain_words, text_bytes, word_bounds
+from barsmith.llm.text import hash_spans, passes, text_bytes, word_bounds, word_hashes
 
 #: Byte kinds, whose pairs are counted: digit, upper, lower, non-ASCII, space, line end, other control, then each
 #: punctuation mark (the last ones share a kind).
@@ -49,7 +49,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        words, bounds = plain_words(texts)
+        words, bounds = word_hashes(texts)
         bucket = (words % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
         code, count = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * BUCKETS + bucket, return_counts=True)
         return cls(code // BUCKETS, code % BUCKETS, count, len(texts))

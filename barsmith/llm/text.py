@@ -111,12 +111,33 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         at, left = at + 8, left - 8
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words without regard to case and ASCII punctuation, and each document's bounds in them."""
+def word_hashes(texts: pa.Array, *, plain: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and each document's bounds in them; ``plain``: without regard to case and ASCII punctuation.
+
+    Works through ``PASS_BYTES`` at a time, cut at white space, so a very long document needs little more memory than
+    its bytes and eight more for each word.
+    """
     data, offsets = text_bytes(texts)
-    data = _PLAIN[data]
-    starts, ends, bounds = word_bounds(data, offsets)
-    return hash_spans(data, starts, ends), bounds
+    hashes, counts, start = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64), 0
+    while start < len(data):
+        end = _next_space(data, start + PASS_BYTES)
+        part = data[start:end]
+        if plain:
+            part = _PLAIN[part]
+        starts, ends, bounds = word_bounds(part, np.clip(offsets, start, end) - start)
+        hashes.append(hash_spans(part, starts, ends))
+        counts += np.diff(bounds)
+        start = end
+    return np.concatenate(hashes), np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
+
+
+def _next_space(data: np.ndarray, at: int) -> int:
+    while at < len(data):
+        found = np.flatnonzero(SPACE[data[at:at + 4096]])
+        if len(found):
+            return at + int(found[0])
+        at += 4096
+    return len(data)
 
 
 class Sequences:
