@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from barsmith.llm import quality, text
 from barsmith.llm.quality import document_frequencies, fit_quality, score_quality
 
 
@@ -46,4 +50,26 @@ def test_words_alone_tell_quality(spark):
 def test_document_frequencies_cover_all_documents(spark):
     docs = spark.createDataFrame([("The cat, the dog",), ("CAT!",), (None,), ("dog cat",)], "text string").repartition(3)
     found = document_frequencies(docs)
-    assert found[0] == 4 and sorted(found[1:][found[1:] > 0]) == [1, 2, 3]
+    words = found[quality._WORDS:]
+    assert found[0] == 4 and sorted(words[words > 0]) == [1, 2, 3]
+
+
+def test_terms_do_not_depend_on_the_pass_size(monkeypatch):
+    rng = random.Random(1)
+    texts = pa.array([None, "", *("".join(rng.choice("ab !é\n") for _ in range(rng.randrange(300))) for _ in range(20))])
+    whole = quality.Terms.of(texts)
+    monkeypatch.setattr(quality, "PASS_BYTES", 7)
+    monkeypatch.setattr(text, "PASS_BYTES", 5)
+    for name in ("text", "term", "count"):
+        assert np.array_equal(getattr(whole, name), getattr(quality.Terms.of(texts), name))
+
+
+def test_score_equals_a_plain_vote(spark):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(["red", "green", "blue", "Blue!", "x9"]) for _ in range(9))) for i in range(60)], "doc_id long, text string")
+    model = fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS label").filter("doc_id < 40"))
+    for row in score_quality(docs, model).collect():
+        mine = model.embed(quality.Terms.of(pa.array([row.text])))[0]
+        votes = sorted(((float(sum(a * b for a, b in zip(mine, v))), y) for v, y in zip(model.vectors, model.labels)), reverse=True)[:model.neighbours]
+        weights = [(max(c, 1e-3) ** 4, y) for c, y in votes]
+        assert abs(row.score - sum(w * y for w, y in weights) / sum(w for w, _ in weights)) < 1e-2
