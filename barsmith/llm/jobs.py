@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import (contamination, language_model, lines, mixing, neighbours, quality, simhash, substrings,
+from barsmith.llm import (alignment, contamination, language_model, lines, mixing, neighbours, quality, simhash, substrings,
                           tokens, urls)
 
 #: Rules for crawled pages: the longest one that fits decides.
@@ -25,7 +25,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def tokenizer_definition(folder: str | None = None) -> str:
     """The byte-level tokenizer in ``folder`` (by default the one that TOKENIZER_DIR names)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+    return _tokenizer_file("byte_bpe_50k.json", folder).decode()
+
+
+def _tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
@@ -98,3 +102,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     return (quality.score_quality(docs.select("doc_id", "text"), quality_model(docs, tables_dir))
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the sentence-piece tokenizer meet in each document."""
+    aligned = alignment.align_tokens(table(spark, tables_dir, "documents"), tokenizer_definition(), _tokenizer_file("piece_bpe_32k.model"))
+    return alignment.describe_alignment(aligned, alignment.count_links(aligned))

@@ -45,6 +45,8 @@ _WORD = re.compile(f" ?[{_LETTER}]+")
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _WRITTEN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 _SPACE = chr(_WRITTEN[32])
+#: The byte that each character of such a vocabulary stands for.
+BYTE_OF = {chr(b): b for b in _PRINTED} | {chr(c): b for b, c in _WRITTEN.items()}
 
 
 class Encoder:
