@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import (alignment, contamination, language_model, lines, mixing, neighbours, quality, simhash, substrings,
-                          tokens, urls)
+                          tokens, urls, whitening)
 
 #: Rules for crawled pages: the longest one that fits decides.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -108,3 +108,24 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of the byte-level and the sentence-piece tokenizer meet in each document."""
     aligned = alignment.align_tokens(table(spark, tables_dir, "documents"), tokenizer_definition(), _tokenizer_file("piece_bpe_32k.model"))
     return alignment.describe_alignment(aligned, alignment.count_links(aligned))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, one per row, of entries rounded down to steps of 1/64.
+
+    The steps are whole numbers from a million on, so counts, sums and each row's ``deviation`` (its squared distance from the
+    mean, times the squared number of rows) are exact; a deviation beyond 64 bits is NULL.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = whitening.usable_vectors(table(spark, tables_dir, "embeddings")).select("vec_id", steps.alias("embedding"))
+    model = whitening.fit_whitening(vectors)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    sums = F.array(*(F.lit(int(s)).cast("long") for s in model.sums))
+    square = F.aggregate(F.zip_with("embedding", sums, lambda x, s: F.expr(f"{model.count}L") * x - s), F.lit(0).cast("long"),
+                         lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*(F.lit(float(x)) for x in model.explained))
+    return (whitening.whiten(vectors, model).select("vec_id", square.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
