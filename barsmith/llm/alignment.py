@@ -22,7 +22,9 @@ from barsmith.llm.storage import written
 from barsmith.llm.text import passes
 from barsmith.llm.tokens import BYTE_OF
 
-ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
+ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+#: Tokens of A that one numpy pass over an aligned table handles; a longer document gets a pass of its own.
+PASS_TOKENS = 1 << 18
 #: A space, more white space, other characters, and what follows up to the next space after such a character.
 _STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 
@@ -92,10 +94,10 @@ class Aligner:
 
     A reads a space and the text, B the text, before which it puts a space itself. No token of either reaches from
     another character into a space, so a text's tokens are those of its stretches from such a place to the next,
-    and each stretch is tokenized once. At most ``remember`` stretches are kept.
+    and each stretch is tokenized once. When all stretches met so far have ``remember`` characters, it starts afresh.
     """
 
-    def __init__(self, a: str, b: bytes, remember: int = 600_000):
+    def __init__(self, a: str, b: bytes, remember: int = 2_000_000):
         self._a = Tokenizer.from_str(a)
         self._a.encode_special_tokens = True
         self._b = sentencepiece.SentencePieceProcessor(model_proto=b)
@@ -112,18 +114,20 @@ class Aligner:
 
     def _forget(self) -> None:
         self._codes: dict[str, int] = {}
-        self._good = np.zeros(0, bool)
+        self._characters, self._good = 0, np.zeros(0, bool)
         self.a.forget()
         self.b.forget()
 
-    def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each text the ids of A and B, and where each group ends among them (see ``align_tokens``)."""
-        if len(self._codes) > self._remember:
+    def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of A and of B and the group sizes in tokens of A and of B (see ``align_tokens``): the values of all texts, and where
+        each text ends in them."""
+        if self._characters > self._remember:
             self._forget()
         stretches = [_STRETCH.findall(" " + t) if t else [] for t in texts]
         new = [s for s in dict.fromkeys(chain.from_iterable(stretches)) if s not in self._codes]
         if new:
             self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
+            self._characters += sum(map(len, new))
             spelled = [s.encode() for s in new]
             a = self.a.learn(spelled, [x.ids for x in self._a.encode_batch_fast(new, add_special_tokens=False)])
             # Before nothing, the model would put no space.
@@ -141,11 +145,7 @@ class Aligner:
         stretch_ends = np.searchsorted(doc, np.arange(len(texts)), side="right")
         a_doc, b_doc = (np.concatenate([[0], x])[stretch_ends] for x in (a_stops, b_stops))
         groups = np.searchsorted(a_last, a_doc)
-        out, a0, b0, g0 = [], 0, 0, 0
-        for a1, b1, g1 in zip(a_doc.tolist(), b_doc.tolist(), groups.tolist()):
-            out.append((a[a0:a1], b[b0:b1], a_last[g0:g1] + 1 - a0, b_last[g0:g1] + 1 - b0))
-            a0, b0, g0 = a1, b1, g1
-        return out
+        return [(a, a_doc), (b, b_doc), (np.diff(a_last, prepend=-1), groups), (np.diff(b_last, prepend=-1), groups)]
 
 
 #: The aligner of this process, which later tasks go on using.
@@ -156,8 +156,8 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
     """Tokenize every whole ``text`` with both tokenizers (see ``Aligner``) and find where their tokens end together.
 
     Returns, as a written table with one row per row of ``docs``: ``doc_id``, ``a_ids`` and ``b_ids``, and for each
-    group, in order, how many tokens of A and of B the text has up to its end (``a_ends``, ``b_ends``). All four are
-    empty for NULL and empty texts and for those that a tokenizer does not spell out byte by byte.
+    group, in order, how many tokens of A and of B it has (``a_sizes``, ``b_sizes``). All four are empty for NULL and
+    empty texts and for those that a tokenizer does not spell out byte by byte.
     """
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
@@ -166,27 +166,38 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
             _aligners.clear()
             _aligners[shared.value] = Aligner(*shared.value)
         for batch in passes(batches, max_bytes=1 << 20):
-            columns = zip(*_aligners[shared.value].align(batch.column("text").to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(_lists, columns)], ["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
+            columns = [pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values.astype(np.int32))
+                       for values, ends in _aligners[shared.value].align(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     return written(docs.select("doc_id", "text").mapInArrow(align, ALIGNED_SCHEMA), "aligned")
 
 
-def _lists(rows: tuple[np.ndarray, ...]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).astype(np.int32))
-
-
 def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column and each row's bounds in them."""
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64)
 
 
+def _passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A process that tokenized before needs the memory of its aligner for the tables now.
+    _aligners.clear()
+    for batch in batches:
+        ends, start = np.cumsum(batch.column("a_ids").value_lengths().to_numpy()), 0
+        while start < batch.num_rows:
+            end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PASS_TOKENS, side="right"))
+            yield batch.slice(start, max(end - start, 1))
+            start = max(end, start + 1)
+
+
+def _last(sizes: pa.Array) -> np.ndarray:
+    """The place of each group's last token among those of all rows."""
+    return np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of ids of a batch, A's in the upper half, and each row's bounds in them."""
-    (a, a_rows), (b, b_rows), (a_ends, rows), (b_ends, _) = (_values(batch.column(c)) for c in ("a_ids", "b_ids", "a_ends", "b_ends"))
-    size = np.diff(rows)
-    return a[np.repeat(a_rows[:-1], size) + a_ends - 1].astype(np.int64) << 32 | b[np.repeat(b_rows[:-1], size) + b_ends - 1], rows
+    a, b = (batch.column(f"{x}_ids").flatten().to_numpy()[_last(batch.column(f"{x}_sizes"))] for x in "ab")
+    return a.astype(np.int64) << 32 | b, _values(batch.column("a_sizes"))[1]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -197,7 +208,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     tokens of both vocabularies have bytes, however large the corpus is.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _passes(batches):
             pair, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pair, "count": n})
 
@@ -219,7 +230,7 @@ def describe_alignment(aligned: DataFrame, links: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
-        for batch in batches:
+        for batch in _passes(batches):
             found, rows = _links(batch)
             place = np.searchsorted(pairs, found)
             sums = [np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)])[rows] for x in (counts, best)]
@@ -238,18 +249,17 @@ def _numbers(ids: np.ndarray, mark: str) -> np.ndarray:
 
 
 def _digests(batch: pa.RecordBatch) -> Iterator[str]:
-    columns = [_values(batch.column(c)) for c in ("a_ids", "b_ids", "a_ends", "b_ends")]
     texts = []
-    for (ids, rows), (ends, groups), mark in zip(columns[:2], columns[2:], "|;"):
-        last = np.repeat(rows[:-1], np.diff(groups)) + ends - 1
+    for side, mark in ("a", "|"), ("b", ";"):
+        ids, last = batch.column(f"{side}_ids").flatten().to_numpy(), _last(batch.column(f"{side}_sizes"))
         text = _numbers(ids, ",")
         text[last] = _numbers(ids[last], mark)
         texts.append(text)
-    for row in range(batch.num_rows):
-        (a_from, a_to), (b_from, b_to), (start, end) = (columns[i][1][row:row + 2] for i in range(3))
-        a_ends, b_ends = columns[2][0][start:end], columns[3][0][start:end]
-        # Before a token stand those of its own list, and of the other list those of earlier groups (A) or up to its own group's end (B).
-        both = np.empty(a_to - a_from + b_to - b_from, object)
-        both[np.arange(a_to - a_from) + np.repeat(np.concatenate([[0], b_ends])[:len(a_ends)], np.diff(a_ends, prepend=0))] = texts[0][a_from:a_to]
-        both[np.arange(b_to - b_from) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = texts[1][b_from:b_to]
-        yield hashlib.sha256("".join(both.tolist())[:-1].encode()).hexdigest() if len(both) else ""
+    # Before a token stand those of its own side, and of the other side those of earlier groups (A) or up to its own group's end (B).
+    a_sizes, b_sizes = (_values(batch.column(c))[0] for c in ("a_sizes", "b_sizes"))
+    both = np.empty(len(texts[0]) + len(texts[1]), object)
+    both[np.arange(len(texts[0])) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)] = texts[0]
+    both[np.arange(len(texts[1])) + np.repeat(np.cumsum(a_sizes), b_sizes)] = texts[1]
+    rows = _values(batch.column("a_ids"))[1] + _values(batch.column("b_ids"))[1]
+    for start, end in zip(rows.tolist(), rows[1:].tolist()):
+        yield hashlib.sha256("".join(both[start:end].tolist())[:-1].encode()).hexdigest() if start < end else ""

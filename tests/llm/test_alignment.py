@@ -43,7 +43,8 @@ def made_up_texts(rng):
     return [None, "", " ", "a", "\n", *("".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(1, 40))) for _ in range(300))]
 
 
-def test_alignment_equals_plain_loops(spark):
+def test_alignment_equals_plain_loops(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "PASS_TOKENS", 30)
     texts = made_up_texts(random.Random(6)) + ["the same text"] * 3
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, a_ids string").repartition(5)
     aligned = alignment.align_tokens(docs, jobs.tokenizer_definition(), jobs._tokenizer_file("piece_bpe_32k.model"))
