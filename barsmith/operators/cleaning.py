@@ -24,8 +24,8 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
 
 
 def drop_store_id(df: DataFrame) -> DataFrame:
-    """Drop the store-assigned document id."""
-    return df.drop("_id")
+    """Drop the store-assigned document id, as stored or unpacked."""
+    return df.drop("_id", "oid")
 
 
 def cast_ohlcv(df: DataFrame, numeric: str = "double") -> DataFrame:
@@ -41,9 +41,9 @@ def fill_missing(df: DataFrame, columns: tuple[str, ...] = OHLCV) -> DataFrame:
     return df.fillna(0, subset=list(columns))
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Remove rows with any NULL left."""
-    return df.dropna(how="any")
+def drop_incomplete(df: DataFrame, columns: tuple[str, ...] = OHLCV) -> DataFrame:
+    """Remove rows with a NULL or NaN in the given columns."""
+    return df.dropna(how="any", subset=list(columns))
 
 
 def nan_to_null(c: str) -> Column:
@@ -100,14 +100,11 @@ def clean_bars(raw: DataFrame, missing: str = "zero", numeric: str = "double") -
 
 def clean_documents(docs: DataFrame, missing: str = "zero", numeric: str = "double") -> DataFrame:
     """:func:`clean_bars` over already parsed documents."""
-    bars = cast_ohlcv(first_of_parsed(docs).drop("oid"), numeric)
+    bars = cast_ohlcv(drop_store_id(first_of_parsed(docs)), numeric)
     if missing == "zero":
         return fill_missing(bars)
     if missing == "drop":
-        complete = F.lit(True)
-        for c in OHLCV:
-            complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-        return bars.where(complete)
+        return drop_incomplete(bars)
     return bars
 
 

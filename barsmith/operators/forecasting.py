@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import add_days, day_of_week, month_of_year, seeded_uniform
+from barsmith.functions import add_days, day_of_week, iso_day_of_week, month_of_year, seeded_uniform
 from barsmith.operators import cleaning
 from barsmith.operators.cleaning import OHLCV
 from barsmith.spec import FeatureSpec
@@ -87,7 +87,7 @@ def future_features(latest: DataFrame, spec: FeatureSpec = FeatureSpec(), seed:
     projected = project_closes(latest, seed, volatility, horizon, carry=("volume",))
     p = F.col("projected_close")
     lag_value = p if spec.lag_mode == "level" else F.lit(0.0)
-    weekday = F.weekday("date") + 1 if iso_weekday else day_of_week("date")
+    weekday = iso_day_of_week("date") if iso_weekday else day_of_week("date")
     return (projected
             .select("symbol", "step", "date",
                     p.alias("open"), (p * F.lit(1.0 + volatility)).alias("high"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barsmith.functions import round_prices
-from barsmith.operators import baselines, features, forecasting, metrics, modeling, reports
+from barsmith.operators import baselines, features, forecasting, metrics, modeling, next_close, reports, tuning
 from barsmith.operators import ingest as ingest_ops
 from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
@@ -54,10 +55,11 @@ def fit(spark: SparkSession, data_dir: str, kind: str = "gbt", split: DataFrame
     return Fit(split, model, modeling.evaluate(model, split, kind))
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the data folder's boosted-tree model is kept for later applications."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{lasting_dir(spark, 'models')}/gbt-{digest}"
+def model_path(spark: SparkSession, data_dir: str, name: str = "gbt") -> str:
+    """Where the data folder's model of that name is kept for later applications. A folder given as a URI is the same from
+    everywhere; a plain path counts from the working directory."""
+    folder = data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    return f"{lasting_dir(spark, 'models')}/{name}-{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
 
 
 def saved_gbt(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, FeatureSpec]:
@@ -101,10 +103,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the saved boosted-tree model on every test row."""
-    model, _ = saved_gbt(spark, data_dir)
-    test = feature_split(spark, data_dir).where(F.col("split") == "test")
-    return modeling.score(model, test).select("symbol", "date", "close", "prediction")
+    """Predictions of the saved boosted-tree model on every test row. Only the rows after the cutoff and the tail of each history
+    that their windows need are read into features."""
+    model, spec = saved_gbt(spark, data_dir)
+    return modeling.score(model, _rows_after_cutoff(spark, data_dir, spec)).select("symbol", "date", "close", "prediction")
+
+
+def _rows_after_cutoff(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
+    return features.complete_rows(features.training_features_after(tables(spark, data_dir).bar_store, CUTOFF, spec), spec)
 
 
 def model_metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +146,7 @@ def predict_history(spark: SparkSession, data_dir: str, out: str | None = None)
     over the whole history first), publish the scored table and the listing
     as JSON Lines, and return the listing as published."""
     model, spec = saved_gbt(spark, data_dir)
-    rows = features.complete_rows(
-        features.training_features_after(tables(spark, data_dir).bar_store, CUTOFF, spec), spec)
-    scored = modeling.score(model, rows).withColumnRenamed("prediction", "predicted_close")
+    scored = modeling.score(model, _rows_after_cutoff(spark, data_dir, spec)).withColumnRenamed("prediction", "predicted_close")
     root = out or new_run_dir(spark, "predict_history")
     return publish_scored(spark, scored, root)
 
@@ -197,3 +201,38 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasti
             .select("symbol", "step", "date", "projected_close", "predicted_close", "actual_close",
                     (F.col("predicted_close") - F.col("actual_close")).alias("error"),
                     (F.col("projected_close") - F.col("actual_close")).alias("path_error")))
+
+
+def forecast_next_close(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each symbol's next close as estimated from what is known at the close of a day.
+
+    Fits on the days whose next day is not after the cutoff and saves that model with its feature settings beside the same-day
+    model. Returns all other days: those with a next day test the model, those without are the live forecast. The test errors,
+    beside those of repeating the last close, are published as a table (``out``/errors).
+    """
+    rows = written(next_close.next_close_rows(tables(spark, data_dir).bar_store, TRAINING), "next_close_rows")
+    model = next_close.fit_next_close(rows, TRAINING, CUTOFF)
+    modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir, "next-close"))
+    unseen = rows.where(F.col("next_date").isNull() | (F.col("next_date") > F.lit(CUTOFF)))
+    scored = written(next_close.predict_next_close(model, unseen)
+                     .select("symbol", "date", "close", "next_date", "next_close", "predicted_next_close"), "next_closes")
+    commit_version(spark, next_close.next_close_errors(scored), f"{out or new_run_dir(spark, 'forecast_next_close')}/errors")
+    return scored
+
+
+def tune_gbt(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Choose the depth of the boosted trees on 2021 to 2023, each year scored by models of the years before it.
+
+    The chosen depth is fitted again on all train rows and saved with its feature settings; its test errors are published as a
+    table (``out``/errors). Returns the errors that the choice rests on.
+    """
+    table = features.training_features(tables(spark, data_dir).bar_store, TRAINING)
+    split = written(features.time_split(features.complete_rows(table, TRAINING), CUTOFF), "tuning_rows")
+    train = split.where(F.col("split") == "train")
+    results = tuning.tune_depth(train, TRAINING)
+    chosen = next((row[0] for row in results if row[-1]), None)
+    if chosen is not None:
+        model = modeling.fit_model(train, TRAINING, max_depth=chosen)
+        modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir, "tuned-gbt"))
+        commit_version(spark, modeling.evaluate(model, split, "gbt"), f"{out or new_run_dir(spark, 'tune_gbt')}/errors")
+    return spark.createDataFrame(results, tuning.RESULT_SCHEMA)
