@@ -55,11 +55,11 @@ def calendar_columns() -> list[Column]:
     return [day_of_week("date").alias("day_of_week"), month_of_year("date").alias("month")]
 
 
-def build_features(bars: DataFrame, spec: FeatureSpec, close: Column | None = None) -> DataFrame:
-    """Bars (symbol, date, OHLCV) plus calendar, averages and lags in one select."""
+def build_features(bars: DataFrame, spec: FeatureSpec, *more: Column) -> DataFrame:
+    """Bars (symbol, date, OHLCV) plus calendar, averages and lags, and ``more`` columns, in one select."""
     return bars.select(
         "symbol", "date", *OHLCV, *calendar_columns(),
-        *moving_average_columns(spec, close), *lag_columns(spec, close))
+        *moving_average_columns(spec), *lag_columns(spec), *more)
 
 
 def training_features(raw: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import add_days, parse_dates
-from barsmith.operators.cleaning import OHLCV, PRICES, VENDOR_OHLCV, first_documents
+from barsmith.operators.cleaning import OHLCV, PRICES, VENDOR_OHLCV, cast_ohlcv, clean_bars, fill_missing, first_documents
+from barsmith.operators.features import build_features, symbol_window
 from barsmith.operators.ingest import VALUES, latest_versions, quote_day, quote_fault
+from barsmith.spec import FeatureSpec
 from barsmith.workspace import written
 
 
@@ -76,3 +78,30 @@ def repaired_bars(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     return (stored.join(landed, ["symbol", "date"], "full")
             .select("symbol", "date", *[value[c].alias(c) for c in OHLCV],
                     F.when(new, "quote").otherwise("store").alias("source"), change.alias("change")))
+
+
+def repaired_features(raw: DataFrame, repaired: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """The training feature rows that a repair changes: those of added and corrected bars, and of the rows after them whose
+    windows and lags reach back to an added bar or a corrected close.
+
+    ``repaired`` are the bars of :func:`repaired_bars` over the store ``raw``. Prices differ only if they do as 32-bit
+    floats. The windows run over the histories of symbols with a changed bar alone, in one pass together with the mark
+    that tells which rows a change reaches.
+    """
+    old = clean_bars(raw).select("symbol", "date", F.struct(*OHLCV).alias("old"))
+    new = fill_missing(cast_ohlcv(repaired.select("symbol", "date", *OHLCV)))
+
+    def differs(c: str):
+        kind = "float" if c in PRICES else "bigint"
+        return F.col("old").isNull() | (F.col(c).cast(kind) != F.col(f"old.{c}").cast(kind))
+
+    changed = differs("open") | differs("high") | differs("low") | differs("close") | differs("volume")
+    bars = written(new.join(old, ["symbol", "date"], "left").select("symbol", "date", *OHLCV, changed.alias("changed"), differs("close").alias("moved")), "compared_bars")
+    bars = bars.join(written(bars.where("changed").select("symbol").distinct(), "changed_symbols"), "symbol", "left_semi")
+    reached = F.col("changed") | F.coalesce(F.max("moved").over(symbol_window().rowsBetween(-spec.max_lookback, -1)), F.lit(False))
+    return build_features(bars, spec, reached.alias("reached")).where("reached").drop("reached")
+
+
+def renew_features(stored: DataFrame, renewed: DataFrame) -> DataFrame:
+    """The ``stored`` feature table with the ``renewed`` rows in place of those of the same symbol and date, and added where there are none."""
+    return stored.join(renewed, ["symbol", "date"], "left_anti").select(*renewed.columns).unionByName(renewed)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from barsmith.functions import format_dates
 from barsmith.operators import forecasting, history
 from barsmith.operators.cleaning import VENDOR_OHLCV
+from barsmith.operators.features import training_features
 from barsmith.operators.ingest import with_document_ids
 from barsmith.plans.common import tables
-from barsmith.sources.versioned import commit_version
+from barsmith.sources.versioned import commit_version, read_current
 from barsmith.workspace import new_run_dir, written
 
 
@@ -28,6 +29,19 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.bar_gaps(t.bar_store, t.watchlist, t.trading_calendar, t.quote_feed)
 
 
+def repaired_features(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """After a repair of the store, renew only the feature rows that the corrected bars affect.
+
+    The feature table under ``table_root`` (computed from the unrepaired store if none is named) gets a new version, in which
+    these rows replace theirs or are added and all others stay as they are. Returns the renewed rows.
+    """
+    t = tables(spark, data_dir)
+    renewed = written(history.repaired_features(t.bar_store, history.repaired_bars(t.bar_store, t.quote_feed)), "renewed_features")
+    stored = read_current(spark, table_root) if table_root else training_features(t.bar_store)
+    commit_version(spark, history.renew_features(stored, renewed), table_root or new_run_dir(spark, "feature_table"))
+    return renewed
+
+
 def repair_bar_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Back-correct the stored history from landed quotes, which the daily
     ingest never revisits.

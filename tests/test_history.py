@@ -5,10 +5,12 @@ from datetime import date
 import numpy as np
 
 from barsmith.operators import forecasting
-from barsmith.plans import history
+from barsmith.operators.features import training_features
+from barsmith.operators.history import repaired_bars, repaired_features
+from barsmith.plans import bars, history
 from barsmith.sources import read_bars
-from barsmith.sources.versioned import current_path
-from tests.helpers import store_df, store_rows
+from barsmith.sources.versioned import commit_version, current_path, read_current
+from tests.helpers import quote_df, store_df, store_rows
 
 
 def test_repaired_store_reads_as_a_bar_store_and_needs_no_second_repair(spark, sf001, tmp_path):
@@ -51,3 +53,23 @@ def test_bands_follow_the_exact_distribution(spark):
         assert r.last_date == date(2024, 1, 4) and r.last_close == 8.0
     alone = forecasting.forecast_bands(store_df(spark, store_rows("AAA", [8.0, 16.0, 8.0]))).collect()
     assert sorted(map(tuple, alone)) == sorted(tuple(r) for r in got if r.symbol == "AAA")
+
+
+def test_renewed_rows_complete_the_repaired_feature_table(spark, sf001, tmp_path):
+    """Up to 32-bit rounding of prices, and only affected rows are renewed."""
+    commit_version(spark, bars.training_feature_table(spark, sf001), f"{tmp_path}/features")
+    renewed = history.repaired_features(spark, sf001, f"{tmp_path}/features")
+    history.repair_bar_store(spark, sf001, f"{tmp_path}/out")
+    store = read_bars(spark, current_path(spark, f"{tmp_path}/out/bar_store"))
+    whole, merged = (df.toPandas().set_index(["symbol", "date"]).sort_index()
+                     for df in (training_features(store), read_current(spark, f"{tmp_path}/features")))
+    assert whole.index.equals(merged.index) and 0 < renewed.count() < len(whole)
+    assert np.allclose(whole.astype(float), merged[whole.columns].astype(float), rtol=1e-6, equal_nan=True)
+    old = bars.training_feature_table(spark, sf001).toPandas().set_index(["symbol", "date"])
+    for key, row in renewed.toPandas().set_index(["symbol", "date"]).sample(200, random_state=0).iterrows():
+        assert key not in old.index or not np.allclose(row.astype(float), old.loc[key].astype(float), rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+def test_a_store_without_faults_renews_nothing(spark):
+    raw = store_df(spark, store_rows("AAA", [1.0, 2.0, 3.0]))
+    assert repaired_features(raw, repaired_bars(raw, quote_df(spark, []))).count() == 0
