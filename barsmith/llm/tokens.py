@@ -116,26 +116,36 @@ class _Codes(dict):
         return code
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, first: int, rounds: int = 6, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace pairs that occur ``least`` times or more by new symbols from ``first`` on: symbols, their document ends, and the pairs.
 
-    Each round counts pairs by hash class and replaces one pair of each frequent class, the most frequent classes first, as long as
-    symbols fit 16 bits or, with a larger vocabulary, up to 8,192 rules.
+    Every round counts all pairs by hash class, one pair for each class, and replaces the most frequent ones. Early rounds take
+    few, so that later ones find the new symbols among the pairs and rules build on rules. It goes on until no pair is frequent
+    or no symbol is free: they fit 16 bits or, with a larger vocabulary, there are up to 8,192 rules.
     """
-    symbols, last = ids.astype(np.uint32), np.zeros(len(ids), bool)
+    narrow = first < 1 << 16
+    kind_of, half, odd, shift = (np.uint32, 16, 0x9E3779B1, 14) if narrow else (np.uint64, 32, 0x9E3779B97F4A7C15, 46)
+    half, odd, shift = kind_of(half), kind_of(odd), kind_of(shift)
+    symbols, last = ids.astype(kind_of), np.zeros(len(ids), bool)
     last[ends - 1] = True
-    classes, rules, room = 1 << 18, [np.zeros((0, 2), np.uint32)], (1 << 16) - first if first < 1 << 16 else 1 << 13
-    for _ in range(rounds):
-        at = np.flatnonzero(~last[:-1])
-        pair = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        kind = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
-        chosen = np.zeros(classes, np.uint64)
+    classes, rules, room, share = 1 << 18, [np.zeros((0, 2), np.uint32)], (1 << 16) - first if narrow else 1 << 13, 1024
+    while room:
+        pair = symbols[:-1] << half | symbols[1:]
+        kind = (pair * odd >> shift).astype(np.int32)
+        kind[last[:-1]] = classes  # no rule crosses the end of a document
+        count = np.bincount(kind, minlength=classes)[:classes]
+        often = np.flatnonzero(count >= least)
+        if len(often) > share:
+            often = often[np.argpartition(-count[often], share - 1)[:share]]
+        frequent = np.zeros(classes + 1, bool)
+        frequent[often] = True
+        at = np.flatnonzero(frequent[kind])
+        kind, pair = kind[at], pair[at]
+        chosen = np.zeros(classes, kind_of)
         chosen[kind] = pair
         same = np.flatnonzero(chosen[kind] == pair)
         kind, at = kind[same], at[same]
-        count = np.bincount(kind, minlength=classes)
-        often = np.flatnonzero(count >= least)
-        often = often[np.argsort(-count[often], kind="stable")[:room]]
+        often = often[np.bincount(kind, minlength=classes)[often] >= least][:room]
         if not len(often):
             break
         number = np.full(classes, -1, np.int32)
@@ -146,14 +156,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, rounds: int = 6, lea
         start = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         even = (np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % 2 == 0
         at, number = at[even], number[even]
-        symbols[at] = first + number
+        symbols[at] = (first + number).astype(kind_of)
         last[at] = last[at + 1]
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
         symbols, last = symbols[stay], last[stay]
-        rules.append(np.column_stack([chosen[often] >> np.uint64(32), chosen[often] & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
-        first, room = first + len(often), room - len(often)
-    return symbols, np.flatnonzero(last) + 1, np.concatenate(rules)
+        rules.append(np.column_stack([chosen[often] >> half, chosen[often] & kind_of((1 << int(half)) - 1)]).astype(np.uint32))
+        first, room, share = first + len(often), room - len(often), 4 * share
+    return symbols.astype(np.uint32), np.flatnonzero(last) + 1, np.concatenate(rules)
 
 
 def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:

@@ -57,3 +57,13 @@ def test_compression_and_random_access():
         for i, document in enumerate(documents):
             for start, stop in ((0, None), (2, 5), (len(document) - 1, None), (len(document) // 2, len(document) // 2 + 9)):
                 assert np.array_equal(block.read(i, start, stop), document[start:stop]), (i, start, stop)
+
+
+def test_rules_build_on_rules():
+    """A made-up periodic text shrinks to a few symbols, for small and large vocabularies, and no rule crosses a document's end."""
+    for first in (10, 70_000):
+        ids = np.tile(np.array([3, 5, 7], np.uint32), 4000)
+        symbols, ends, rules = tokens.compress(ids, np.array([6000, 12000]), first)
+        lengths = tokens.expansion_lengths(rules, first)
+        assert len(symbols) < 40 and lengths.max() > 500 and len(ends) == 2
+        assert np.array_equal(tokens.expand(symbols, rules, first), ids) and np.array_equal(tokens.expand(symbols[:ends[0]], rules, first), ids[:6000])
