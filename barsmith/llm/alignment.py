@@ -22,9 +22,10 @@ from barsmith.llm.storage import written
 from barsmith.llm.text import passes
 from barsmith.llm.tokens import BYTE_OF
 
-ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-#: Tokens of A that one numpy pass over an aligned table handles; a longer document gets a pass of its own.
-PASS_TOKENS = 1 << 18
+ALIGNED_SCHEMA = ("doc_id long, n_a long, n_b long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, "
+                  "links array<long>, groups_sha256 string")
+#: Links that one numpy pass over an aligned table handles; a longer document gets a pass of its own.
+PASS_LINKS = 1 << 18
 #: A space, more white space, other characters, and what follows up to the next space after such a character.
 _STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 
@@ -97,7 +98,7 @@ class Aligner:
     and each stretch is tokenized once. When all stretches met so far have ``remember`` characters, it starts afresh.
     """
 
-    def __init__(self, a: str, b: bytes, remember: int = 2_000_000):
+    def __init__(self, a: str, b: bytes, remember: int = 1_000_000):
         self._a = Tokenizer.from_str(a)
         self._a.encode_special_tokens = True
         self._b = sentencepiece.SentencePieceProcessor(model_proto=b)
@@ -155,9 +156,14 @@ _aligners: dict[tuple[str, bytes], Aligner] = {}
 def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
     """Tokenize every whole ``text`` with both tokenizers (see ``Aligner``) and find where their tokens end together.
 
-    Returns, as a written table with one row per row of ``docs``: ``doc_id``, ``a_ids`` and ``b_ids``, and for each
-    group, in order, how many tokens of A and of B it has (``a_sizes``, ``b_sizes``). All four are empty for NULL and
-    empty texts and for those that a tokenizer does not spell out byte by byte.
+    Returns, as a written table with one row per row of ``docs``:
+
+    - ``doc_id``, the numbers of tokens (``n_a``, ``n_b``) and their ids (``a_ids``, ``b_ids``)
+    - for each group, in order, how many tokens of A and of B it has (``a_sizes``, ``b_sizes``) and its link: the id of its last
+      token of A, times 2^32, plus that of B (``links``)
+    - ``groups_sha256``: a hash of the groups written as ``a1,a2|b1;a3|b2,b3``, by which alignments can be compared
+
+    All are zero or empty for NULL and empty texts and for those that a tokenizer does not spell out byte by byte.
     """
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
@@ -165,10 +171,14 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
         if shared.value not in _aligners:
             _aligners.clear()
             _aligners[shared.value] = Aligner(*shared.value)
-        for batch in passes(batches, max_bytes=1 << 20):
+        for batch in passes(batches, max_bytes=1 << 19):
             columns = [pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values.astype(np.int32))
                        for values, ends in _aligners[shared.value].align(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+            found = pa.RecordBatch.from_arrays(columns, ["a_ids", "b_ids", "a_sizes", "b_sizes"])
+            links = pa.ListArray.from_arrays(columns[2].offsets, _links(found))
+            sizes = (c.value_lengths().cast(pa.int64()) for c in columns[:2])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sizes, *columns, links, pa.array(_digests(found), pa.string())],
+                                             ["doc_id", "n_a", "n_b", *found.schema.names, "links", "groups_sha256"])
 
     return written(docs.select("doc_id", "text").mapInArrow(align, ALIGNED_SCHEMA), "aligned")
 
@@ -179,12 +189,10 @@ def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A process that tokenized before needs the memory of its aligner for the tables now.
-    _aligners.clear()
     for batch in batches:
-        ends, start = np.cumsum(batch.column("a_ids").value_lengths().to_numpy()), 0
+        ends, start = np.cumsum(batch.column("links").value_lengths().to_numpy()), 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PASS_TOKENS, side="right"))
+            end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PASS_LINKS, side="right"))
             yield batch.slice(start, max(end - start, 1))
             start = max(end, start + 1)
 
@@ -194,10 +202,9 @@ def _last(sizes: pa.Array) -> np.ndarray:
     return np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of ids of a batch, A's in the upper half, and each row's bounds in them."""
+def _links(batch: pa.RecordBatch) -> np.ndarray:
     a, b = (batch.column(f"{x}_ids").flatten().to_numpy()[_last(batch.column(f"{x}_sizes"))] for x in "ab")
-    return a.astype(np.int64) << 32 | b, _values(batch.column("a_sizes"))[1]
+    return a.astype(np.int64) << 32 | b
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -207,12 +214,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     Of two tokens that end together, one's bytes are the end of the other's. So there are at most as many pairs as all
     tokens of both vocabularies have bytes, however large the corpus is.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _passes(batches):
-            pair, n = np.unique(_links(batch)[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pair, "count": n})
-
-    pairs = (aligned.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    pairs = (aligned.select(F.explode("links").alias("pair")).groupBy("pair").count()
              .select(F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "count"))
     pairs = written(pairs, "links")
     return (pairs.join(pairs.groupBy("b").agg(F.max("count").alias("most")), "b")
@@ -221,7 +223,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 def describe_alignment(aligned: DataFrame, links: DataFrame) -> DataFrame:
     """One row per row of ``aligned``: ``doc_id``, the numbers of tokens (``n_a``, ``n_b``), groups and links, how many of the links are
-    the corpus's best for their id of B (``n_best``), the sum of their counts, and a SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``.
+    the corpus's best for their id of B (``n_best``), the sum of their counts, and ``groups_sha256``.
 
     ``links`` is the result of ``count_links``, whose size the vocabularies bound; every task holds it.
     """
@@ -231,15 +233,17 @@ def describe_alignment(aligned: DataFrame, links: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
         for batch in _passes(batches):
-            found, rows = _links(batch)
+            found, rows = _values(batch.column("links"))
             place = np.searchsorted(pairs, found)
-            sums = [np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)])[rows] for x in (counts, best)]
-            n_a, n_b = (batch.column(c).value_lengths().to_numpy() for c in ("a_ids", "b_ids"))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_a": n_a.astype(np.int64), "n_b": n_b.astype(np.int64), "n_groups": np.diff(rows),
-                "n_links": np.diff(rows), "n_best": np.diff(sums[1]), "count_sum": np.diff(sums[0]), "groups_sha256": pa.array(_digests(batch), pa.string())})
+            n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)])[rows]) for x in (best, counts))
+            size = np.diff(rows)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_a"), batch.column("n_b"),
+                                              *map(pa.array, (size, size, n_best, count_sum)), batch.column("groups_sha256")], names)
 
-    return aligned.mapInArrow(describe, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    names = [c.split()[0] for c in schema.split(", ")]
+    # Only these columns are read again.
+    return aligned.select("doc_id", "n_a", "n_b", "links", "groups_sha256").mapInArrow(describe, schema)
 
 
 def _numbers(ids: np.ndarray, mark: str) -> np.ndarray:
@@ -262,4 +266,8 @@ def _digests(batch: pa.RecordBatch) -> Iterator[str]:
     both[np.arange(len(texts[1])) + np.repeat(np.cumsum(a_sizes), b_sizes)] = texts[1]
     rows = _values(batch.column("a_ids"))[1] + _values(batch.column("b_ids"))[1]
     for start, end in zip(rows.tolist(), rows[1:].tolist()):
-        yield hashlib.sha256("".join(both[start:end].tolist())[:-1].encode()).hexdigest() if start < end else ""
+        digest = hashlib.sha256()
+        for part in range(start, end, PASS_LINKS):
+            text = "".join(both[part:min(part + PASS_LINKS, end)].tolist())
+            digest.update((text if part + PASS_LINKS < end else text[:-1]).encode())
+        yield digest.hexdigest() if start < end else ""

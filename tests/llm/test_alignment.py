@@ -44,7 +44,7 @@ def made_up_texts(rng):
 
 
 def test_alignment_equals_plain_loops(spark, monkeypatch):
-    monkeypatch.setattr(alignment, "PASS_TOKENS", 30)
+    monkeypatch.setattr(alignment, "PASS_LINKS", 30)
     texts = made_up_texts(random.Random(6)) + ["the same text"] * 3
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, a_ids string").repartition(5)
     aligned = alignment.align_tokens(docs, jobs.tokenizer_definition(), jobs._tokenizer_file("piece_bpe_32k.model"))
