@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barsmith.functions import round_prices
-from barsmith.operators import baselines, features, forecasting, metrics, modeling, next_close, reports, tuning
+from barsmith.functions.boosted_trees import BoostedTrees
+from barsmith.operators import (baselines, drift, features, forecasting, metrics, modeling, next_close, reports, symbol_models,
+                                tuning)
 from barsmith.operators import ingest as ingest_ops
 from barsmith.plans.bars import export_training_features, read_training_features
 from barsmith.plans.common import tables
-from barsmith.sources.versioned import commit_version
+from barsmith.sources.versioned import commit_version, read_current
 from barsmith.spec import FeatureSpec
 from barsmith.workspace import lasting_dir, new_run_dir, written
 
@@ -203,16 +205,23 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, seed: int = forecasti
                     (F.col("projected_close") - F.col("actual_close")).alias("path_error")))
 
 
+def fit_next_close(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
+    """All next-close rows of the store as it is now, and the model fitted on those whose next day is not after the cutoff, which
+    is saved with its feature settings beside the same-day model."""
+    rows = written(next_close.next_close_rows(tables(spark, data_dir).bar_store, TRAINING), "next_close_rows")
+    model = next_close.fit_next_close(rows, TRAINING, CUTOFF)
+    modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir, "next-close"))
+    return rows, model
+
+
 def forecast_next_close(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each symbol's next close as estimated from what is known at the close of a day.
 
-    Fits on the days whose next day is not after the cutoff and saves that model with its feature settings beside the same-day
-    model. Returns all other days: those with a next day test the model, those without are the live forecast. The test errors,
-    beside those of repeating the last close, are published as a table (``out``/errors).
+    Fits and saves the model (:func:`fit_next_close`) and returns all days it was not fitted on: those with a next day test the
+    model, those without are the live forecast. The test errors, beside those of repeating the last close, are published as a
+    table (``out``/errors).
     """
-    rows = written(next_close.next_close_rows(tables(spark, data_dir).bar_store, TRAINING), "next_close_rows")
-    model = next_close.fit_next_close(rows, TRAINING, CUTOFF)
-    modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir, "next-close"))
+    rows, model = fit_next_close(spark, data_dir)
     unseen = rows.where(F.col("next_date").isNull() | (F.col("next_date") > F.lit(CUTOFF)))
     scored = written(next_close.predict_next_close(model, unseen)
                      .select("symbol", "date", "close", "next_date", "next_close", "predicted_next_close"), "next_closes")
@@ -236,3 +245,21 @@ def tune_gbt(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
         modeling.save_model(spark, model, TRAINING, model_path(spark, data_dir, "tuned-gbt"))
         commit_version(spark, modeling.evaluate(model, split, "gbt"), f"{out or new_run_dir(spark, 'tune_gbt')}/errors")
     return spark.createDataFrame(results, tuning.RESULT_SCHEMA)
+
+
+def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a next-close model for every symbol with a year of training days; returns how each does on later days beside
+    repeating the last close."""
+    rows = next_close.next_close_rows(tables(spark, data_dir).bar_store, TRAINING)
+    saved = commit_version(spark, symbol_models.fit_symbol_models(rows, TRAINING, CUTOFF), model_path(spark, data_dir, "symbol-next-close"))
+    return saved.select("symbol", "n_train", "n_test", "rmse", "rmse_last_close")
+
+
+def load_symbol_model(spark: SparkSession, data_dir: str, symbol: str) -> tuple[BoostedTrees, FeatureSpec]:
+    """The next-close model last saved for one symbol, with its feature settings."""
+    return symbol_models.symbol_model(read_current(spark, model_path(spark, data_dir, "symbol-next-close")), symbol)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's bars have moved away from the model's training data, to know when to retrain."""
+    return drift.feature_drift(tables(spark, data_dir).bar_store, TRAINING)
