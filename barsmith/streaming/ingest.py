@@ -21,6 +21,7 @@ the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -96,7 +97,8 @@ def advance_state(state: DataFrame, appended: DataFrame) -> DataFrame:
                     F.greatest("last_date", "day").alias("last_date")))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
@@ -129,7 +131,7 @@ class StreamIngest:
     def latest_state(self, spark: SparkSession) -> DataFrame:
         """The state after the last micro-batch that wrote one (the initial
         marks before any)."""
-        versions = _read(spark, f"{self.state.rstrip('/')}/v", f"{STATE_SCHEMA}, batch_id bigint")
+        versions = read_if_written(spark, f"{self.state.rstrip('/')}/v", f"{STATE_SCHEMA}, batch_id bigint")
         if versions is None:
             return spark.read.schema(STATE_SCHEMA).parquet(self.state_path(None))
         last = versions.agg(F.max("batch_id")).scalar()
@@ -147,15 +149,20 @@ class StreamIngest:
 
 def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_store: DataFrame,
                 target: StreamIngest, max_files_per_trigger: int | None = None,
-                timeout_seconds: float | None = None) -> StreamIngest:
+                timeout_seconds: float | None = None,
+                on_append: Callable[[DataFrame, int], None] | None = None) -> StreamIngest:
     """Process every landed file available now, then stop.
 
     ``landing`` is a folder (or glob) of Parquet quote files with the landed
     quote schema; the file source picks files up oldest first. The stored
     marks are read once, when the stream starts for the first time; after
     that the state versions carry them.
+
+    ``on_append`` gets each micro-batch's appended documents and its id before
+    the batch counts as done; after a failure it is called again with the same
+    two, so what it writes should be keyed by the id.
     """
-    started = _read(spark, target.state_path(None), STATE_SCHEMA)
+    started = read_if_written(spark, target.state_path(None), STATE_SCHEMA)
     if started is None or started.isEmpty():  # a first start that was cut short leaves an empty folder
         initial_state(watchlist, raw_store).write.mode("overwrite").parquet(target.state_path(None))
 
@@ -172,6 +179,8 @@ def stream_bars(spark: SparkSession, landing: str, watchlist: DataFrame, raw_sto
         finally:
             rows.unpersist()
         appended = spark.read.schema(APPENDED_SCHEMA).parquet(out)
+        if on_append:
+            on_append(appended, batch_id)
         advance_state(previous, appended).write.mode("overwrite").parquet(target.state_path(batch_id))
 
     reader = spark.readStream.schema(QUOTE_FEED_SCHEMA)
