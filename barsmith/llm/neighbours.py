@@ -13,7 +13,7 @@ from barsmith.llm.storage import written
 
 #: Distinct vectors of one graph.
 SHARD = 8192
-INDEX_SCHEMA = "shard long, dimensions int, layers array<int>, vectors binary, neighbours binary, ids binary, id_ends binary"
+INDEX_SCHEMA = "shard long, dimensions int, copies int, layers array<int>, vectors binary, neighbours binary, ids binary, id_ends binary"
 
 
 class Graph:
@@ -150,7 +150,8 @@ def build_index(vectors: DataFrame, *, copies: int = 11) -> DataFrame:
     """Index ``vectors`` (``vec_id``, ``embedding``) in shards of about ``SHARD`` distinct vectors and write them to the shared folder.
 
     Equal vectors are one node, which keeps their ``copies`` smallest ids: a search for fewer neighbours never needs more of them, since
-    ties go to smaller ids. Rows that ``usable`` turns down are left out. All vectors need the same number of components.
+    ties go to smaller ids. Rows that ``usable`` turns down are left out. Vectors of different lengths have no distance, so each length has
+    shards of its own.
     """
     order = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = written(usable(vectors).select("vec_id", F.col("embedding").cast("array<float>").alias("embedding")).distinct()
@@ -169,29 +170,34 @@ def build_index(vectors: DataFrame, *, copies: int = 11) -> DataFrame:
         graph = Graph.build(np.ascontiguousarray(x[order], np.float32))
         ids = [ids[i] for i in order]
         return pa.Table.from_pylist([{
-            "shard": table.column("shard")[0].as_py(), "dimensions": x.shape[1], "layers": graph.layers, "vectors": graph.vectors.tobytes(),
+            "shard": table.column("shard")[0].as_py(), "dimensions": x.shape[1], "copies": copies, "layers": graph.layers, "vectors": graph.vectors.tobytes(),
             "neighbours": b"".join(x.tobytes() for x in graph.links), "ids": np.concatenate(ids).astype(np.int64).tobytes(),
             "id_ends": np.cumsum([len(i) for i in ids]).astype(np.int64).tobytes()}], schema=_INDEX)
 
-    sharded = nodes.withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)))
+    sharded = nodes.withColumn("shard", F.size("embedding") * F.lit(shards).cast("long") + F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)))
     return written(sharded.groupBy("shard").applyInArrow(build, INDEX_SCHEMA), "index")
 
 
-_INDEX = pa.schema([("shard", pa.int64()), ("dimensions", pa.int32()), ("layers", pa.list_(pa.int32())),
+_INDEX = pa.schema([("shard", pa.int64()), ("dimensions", pa.int32()), ("copies", pa.int32()), ("layers", pa.list_(pa.int32())),
                     *((x, pa.binary()) for x in ("vectors", "neighbours", "ids", "id_ends"))])
 
 
 def search_index(index: DataFrame, queries: DataFrame, *, neighbours: int = 10, breadth: int = 128) -> DataFrame:
     """The nearest rows found for each query (``vec_id``, ``embedding``) in all shards, by Euclidean distance.
 
-    Each query visits every shard; a task opens one shard's graph at a time and the queries stream past it. The distances of what was
+    Each query visits every shard of vectors as long as its own; a task opens one shard's graph at a time and the queries stream past it. The distances of what was
     found are computed anew in double precision. A row with the query's own id is no neighbour. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score`` (the distance), nearest first and ties to the smaller ``vec_id``; unusable queries get no rows.
+    ``score`` (the distance), nearest first and ties to the smaller ``vec_id``; unusable queries get no rows. Raises ValueError for as many ``neighbours`` as the index
+    keeps copies of a vector, or more: one copy may be the query itself.
     """
-    shards = index.select("shard")
+    copies = index.agg(F.min("copies")).first()[0]
+    if copies is not None and neighbours >= copies:
+        raise ValueError(f"the index keeps {copies} copies of a vector, enough for {copies - 1} neighbours, not {neighbours}")
+    shards = index.select(F.struct("shard", "dimensions").alias("shard"))
     asked = usable(queries).select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding")).distinct()
     # Stated queries against every shard: each graph must be asked.
-    asked = asked.join(shards.agg(F.collect_list("shard").alias("shards"))).select(F.explode("shards").alias("shard"), "query_id", "embedding")
+    asked = asked.join(shards.agg(F.collect_list("shard").alias("shards"))).select(F.explode("shards").alias("to"), "query_id", "embedding")
+    asked = asked.filter(F.col("to.dimensions") == F.size("embedding")).select("to.shard", "query_id", "embedding")
     partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stream = (index.unionByName(asked, allowMissingColumns=True).repartition(partitions, "shard")
               .sortWithinPartitions("shard", F.col("query_id").asc_nulls_first()))

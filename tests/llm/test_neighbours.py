@@ -1,6 +1,7 @@
 """Graph search against exact distances on made-up vectors with copies and odd rows."""
 
 import numpy as np
+import pytest
 
 from barsmith.llm import neighbours
 
@@ -33,3 +34,11 @@ def test_few_and_no_vectors(spark):
     got = [(r.query_id, r.rank, r.vec_id) for r in neighbours.search_index(neighbours.build_index(few), few).collect()]
     assert sorted(got) == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 1), (3, 1, 2), (3, 2, 1)]
     assert neighbours.search_index(neighbours.build_index(few.limit(0)), few).count() == 0
+
+
+def test_lengths_never_mix_and_large_searches_are_rejected(spark):
+    mixed = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0, 1.0]), (4, [1.0, 0.0, 1.0, 1.0]), (5, [3.0])], "vec_id long, embedding array<float>")
+    index = neighbours.build_index(mixed, copies=4)
+    assert sorted((r.query_id, r.vec_id) for r in neighbours.search_index(index, mixed, neighbours=3).collect()) == [(1, 2), (2, 1), (3, 4), (4, 3)]
+    with pytest.raises(ValueError):
+        neighbours.search_index(index, mixed, neighbours=4)
