@@ -16,14 +16,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from barsmith.plans import bars, history, ingest, models, refresh, reports
+from barsmith.plans import analysis, bars, history, ingest, models, refresh, reports
 from barsmith.sources.versioned import commit_version
 
 
 def jobs() -> dict:
     """Every public job of the plan modules: (spark, tables_dir) -> DataFrame."""
     found = {}
-    for module in (bars, ingest, reports, models, refresh):
+    for module in (analysis, bars, history, ingest, reports, models, refresh):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

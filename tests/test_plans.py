@@ -78,3 +78,8 @@ def test_big_tables_are_not_shuffled_to_meet_a_row_per_symbol(spark, sf01):
 def test_restart_features_push_the_cutoff_to_the_scan(spark, sf001):
     text = plan_text(features.serving_features_restart(tables(spark, sf001).bar_store))
     assert "GreaterThan(date,2023-12-31)" in text
+
+
+def test_command_line_offers_jobs_of_every_module():
+    from barsmith.__main__ import jobs
+    assert {"clean_bars", "weekly_bars", "drawdowns", "update_bars", "forecast_on", "feature_drift", "daily_refresh"} <= set(jobs())
