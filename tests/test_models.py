@@ -104,3 +104,19 @@ def test_spec_round_trip():
     assert FeatureSpec.from_json(spec.to_json()) == spec
     with pytest.raises(ValueError):
         FeatureSpec(lag_mode="diff")
+
+
+def test_fits_read_partitions_of_bounded_size(spark, monkeypatch):
+    """However few files the training rows come from."""
+    sizes = []
+
+    class Sizes:
+        def fit(self, rows):
+            sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(modeling, "model_pipeline", lambda *settings: Sizes())
+    rows = features.training_features(learnable_store(spark)).coalesce(1)
+    modeling.fit_model(rows)
+    assert sum(sizes) == features.complete_rows(rows, FeatureSpec()).count() > 1000
+    assert max(sizes) < 250
