@@ -80,7 +80,9 @@ def apply_files(quotes: DataFrame, state: DataFrame) -> DataFrame:
                                                    F.max("day").alias("max_day"))
     lowest = F.lit(_FLOOR_DAY).cast("date")
     floor = F.greatest(F.coalesce("mark", lowest), F.coalesce("prior_max", lowest))
-    kept = rows.join(prior_file_max(files), ["symbol", "fetch_id"], "inner").where(F.col("day") > floor)
+    # Days up to the stored mark never count, so only later ones travel to meet their file.
+    later = rows.where(F.col("day") > F.coalesce("mark", lowest))
+    kept = later.join(prior_file_max(files), ["symbol", "fetch_id"], "inner").where(F.col("day") > floor)
     # A file loaded twice repeats whole rows: keep one per (symbol, day).
     one = (kept.groupBy("symbol", "day").agg(F.min_by(F.struct(*VALUES), "fetch_id").alias("v")))
     return one.select("symbol", format_dates("day").alias("date"), *[F.col(f"v.{c}").alias(c) for c in VALUES])
