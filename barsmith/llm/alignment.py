@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +72,7 @@ class _Vocabulary:
         """Add the stretches' ids; whether each spells its stretch."""
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
         stops = np.cumsum([len(x) for x in ids])
-        self._flat.append(flat)
-        self._ends.append(self._ends[-1][-1] + stops)
+        self._add(flat, stops)
         good = np.diff(np.concatenate([[0], np.cumsum(self.sizes[flat])])[stops], prepend=0) == [len(s) for s in stretches]
         maybe = np.flatnonzero(good).tolist()
         spell = self.pieces.__getitem__
@@ -79,6 +80,23 @@ class _Vocabulary:
             good[maybe] = [b"".join(map(spell, ids[i])) == stretches[i] for i in maybe]
         return good
 
+    def learn_run(self, stretches: list[bytes], ids: list[int]) -> bool:
+        """Add the stretches from the ids of all of them in a row; nothing is added, and the result is false, where these do not
+        spell each stretch with tokens of its own."""
+        if b"".join(map(self.pieces.__getitem__, ids)) != b"".join(stretches):
+            return False
+        flat = np.array(ids, np.int32)
+        token_ends, ends = np.cumsum(self.sizes[flat]), np.cumsum([len(s) for s in stretches])
+        last = np.searchsorted(token_ends, ends)
+        if (token_ends[last] != ends).any():
+            return False
+        self._add(flat, last + 1)
+        return True
+
+    def _add(self, flat: np.ndarray, stops: np.ndarray) -> None:
+        self._flat.append(flat)
+        self._ends.append(self._ends[-1][-1] + stops)
+
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all stretches, one after another, and where each stretch ends in them."""
         for parts in (self._flat, self._ends):
@@ -114,7 +132,8 @@ class Aligner:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
+        # A new stretch gets the next number.
+        self._codes: dict[str, int] = defaultdict(count().__next__)
         self._characters, self._good = 0, np.zeros(0, bool)
         self.a.forget()
         self.b.forget()
@@ -125,16 +144,16 @@ class Aligner:
         if self._characters > self._remember:
             self._forget()
         stretches = [_STRETCH.findall(" " + t) if t else [] for t in texts]
-        new = [s for s in dict.fromkeys(chain.from_iterable(stretches)) if s not in self._codes]
+        known = len(self._codes)
+        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(stretches)), np.int64)
+        new = list(islice(self._codes, known, None))
         if new:
-            self._codes.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
             self._characters += sum(map(len, new))
             spelled = [s.encode() for s in new]
-            a = self.a.learn(spelled, [x.ids for x in self._a.encode_batch_fast(new, add_special_tokens=False)])
+            a = self._learn_a(new, spelled)
             # Before nothing, the model would put no space.
             b = self.b.learn(spelled, [x or [self._b.piece_to_id("▁")] for x in self._b.encode([s[1:] for s in new], num_threads=1)])
             self._good = np.concatenate([self._good, a & b])
-        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(stretches)), np.int64)
         doc = np.repeat(np.arange(len(texts)), [len(s) for s in stretches])
         bad = np.bincount(doc[~self._good[codes]], minlength=len(texts)) > 0
         codes, doc = codes[~bad[doc]], doc[~bad[doc]]
@@ -148,6 +167,16 @@ class Aligner:
         groups = np.searchsorted(a_last, a_doc)
         return [(a, a_doc), (b, b_doc), (np.diff(a_last, prepend=-1), groups), (np.diff(b_last, prepend=-1), groups)]
 
+    def _learn_a(self, new: list[str], spelled: list[bytes]) -> np.ndarray:
+        """Tokenize new stretches with A in runs, as if they were one text, which takes far less time than one by one. A stretch
+        that ends in white space ends its run, since the next one's space would join it."""
+        cuts = [0, *(i for i, s in enumerate(new, 1) if s[-1].isspace()), len(new)]
+        runs = ["".join(new[i:j]) for i, j in zip(cuts, cuts[1:]) if i < j]
+        ids = list(chain.from_iterable(x.ids for x in self._a.encode_batch_fast(runs, add_special_tokens=False)))
+        if self.a.learn_run(spelled, ids):
+            return np.ones(len(new), bool)
+        return self.a.learn(spelled, [x.ids for x in self._a.encode_batch_fast(new, add_special_tokens=False)])
+
 
 #: The aligner of this process, which later tasks go on using.
 _aligners: dict[tuple[str, bytes], Aligner] = {}
@@ -246,18 +275,20 @@ def describe_alignment(aligned: DataFrame, links: DataFrame) -> DataFrame:
     return aligned.select("doc_id", "n_a", "n_b", "links", "groups_sha256").mapInArrow(describe, schema)
 
 
-def _numbers(ids: np.ndarray, mark: str) -> np.ndarray:
-    """The ids as decimal text, each with ``mark`` behind it."""
-    found, place = np.unique(ids, return_inverse=True)
-    return np.array([f"{i}{mark}" for i in found.tolist()], object)[place]
+@lru_cache
+def _numbers(n: int, mark: str) -> np.ndarray:
+    """The numbers below ``n`` as decimal text, each with ``mark`` behind it."""
+    return np.array([f"{i}{mark}" for i in range(n)], object)
 
 
 def _digests(batch: pa.RecordBatch) -> Iterator[str]:
     texts = []
     for side, mark in ("a", "|"), ("b", ";"):
         ids, last = batch.column(f"{side}_ids").flatten().to_numpy(), _last(batch.column(f"{side}_sizes"))
-        text = _numbers(ids, ",")
-        text[last] = _numbers(ids[last], mark)
+        # Rounded up, so that all batches share a few lists.
+        n = 1 << int(ids.max(initial=0)).bit_length()
+        text = _numbers(n, ",")[ids]
+        text[last] = _numbers(n, mark)[ids[last]]
         texts.append(text)
     # Before a token stand those of its own side, and of the other side those of earlier groups (A) or up to its own group's end (B).
     a_sizes, b_sizes = (_values(batch.column(c))[0] for c in ("a_sizes", "b_sizes"))

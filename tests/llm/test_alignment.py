@@ -63,6 +63,26 @@ def test_alignment_equals_plain_loops(spark, monkeypatch):
                                  hashlib.sha256(written.encode()).hexdigest() if groups else ""), texts[i]
 
 
+def test_new_words_are_tokenized_together():
+    """One call for each word takes many times as long as one for all of them. The words and what ends the texts are made up."""
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.calls += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    texts = [" ".join(f"w{i * i}" for i in range(2000)) + end for end in ("", "\n", " x \t", "  ")]
+    aligner, alone = (alignment.Aligner(jobs.tokenizer_definition(), jobs._tokenizer_file("piece_bpe_32k.model")) for _ in range(2))
+    aligner._a = Counting(aligner._a)
+    together = aligner.align(texts)
+    assert aligner._a.calls <= 2 * len(texts)
+    for (values, ends), *single in zip(together, *(alone.align([t]) for t in texts)):
+        assert values.tolist() == [x for v, _ in single for x in v.tolist()]
+        assert np.diff(ends, prepend=0).tolist() == [e[0] for _, e in single]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_shared_values_of_rising_lists(seed):
     rng = np.random.default_rng(seed)
