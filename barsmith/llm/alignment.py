@@ -63,11 +63,13 @@ class _Vocabulary:
     def __init__(self, pieces: list[bytes]):
         self.pieces = pieces
         self.sizes = np.array([len(p) for p in pieces], np.int64)
-        self.forget()
-
-    def forget(self) -> None:
         self._flat, self._ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
 
+    def keep(self, codes: np.ndarray) -> None:
+        """Forget all stretches but these, which are numbered anew in this order."""
+        flat, ends = self.look_up(codes)
+        self._flat, self._ends = [flat], [np.concatenate([[0], ends]).astype(np.int64)]
+
     def learn(self, stretches: list[bytes], ids: list[list[int]]) -> np.ndarray:
         """Add the stretches' ids; whether each spells its stretch."""
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
@@ -113,7 +115,8 @@ class Aligner:
 
     A reads a space and the text, B the text, before which it puts a space itself. No token of either reaches from
     another character into a space, so a text's tokens are those of its stretches from such a place to the next,
-    and each stretch is tokenized once. When all stretches met so far have ``remember`` characters, it starts afresh.
+    and each stretch is tokenized once. When all stretches met so far have ``remember`` characters, only those met often
+    since the last such time are kept, with half as many characters at most.
     """
 
     def __init__(self, a: str, b: bytes, remember: int = 1_000_000):
@@ -129,14 +132,20 @@ class Aligner:
                               bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                               for i, p in enumerate(pieces)])
         self._remember = remember
-        self._forget()
-
-    def _forget(self) -> None:
         # A new stretch gets the next number.
         self._codes: dict[str, int] = defaultdict(count().__next__)
-        self._characters, self._good = 0, np.zeros(0, bool)
-        self.a.forget()
-        self.b.forget()
+        self._characters, self._good, self._uses = 0, np.zeros(0, bool), np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        known = list(self._codes)
+        often = np.argsort(-self._uses, kind="stable")[:np.count_nonzero(self._uses > 1)]
+        characters = np.cumsum([len(known[i]) for i in often.tolist()], dtype=np.int64)
+        often = often[:np.searchsorted(characters, self._remember // 2, side="right")]
+        self._characters = int(characters[len(often) - 1]) if len(often) else 0
+        self._codes = defaultdict(count(len(often)).__next__, zip([known[i] for i in often.tolist()], range(len(often))))
+        self._good, self._uses = self._good[often], np.zeros(len(often), np.int64)
+        self.a.keep(often)
+        self.b.keep(often)
 
     def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of A and of B and the group sizes in tokens of A and of B (see ``align_tokens``): the values of all texts, and where
@@ -154,6 +163,9 @@ class Aligner:
             # Before nothing, the model would put no space.
             b = self.b.learn(spelled, [x or [self._b.piece_to_id("▁")] for x in self._b.encode([s[1:] for s in new], num_threads=1)])
             self._good = np.concatenate([self._good, a & b])
+        uses = np.bincount(codes, minlength=len(self._codes))
+        uses[:known] += self._uses
+        self._uses = uses
         doc = np.repeat(np.arange(len(texts)), [len(s) for s in stretches])
         bad = np.bincount(doc[~self._good[codes]], minlength=len(texts)) > 0
         codes, doc = codes[~bad[doc]], doc[~bad[doc]]

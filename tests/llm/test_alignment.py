@@ -83,6 +83,18 @@ def test_new_words_are_tokenized_together():
         assert np.diff(ends, prepend=0).tolist() == [e[0] for _, e in single]
 
 
+def test_frequent_words_are_kept():
+    """A full memory keeps the words met often. All words are made up."""
+    common, model = " ".join(f"often{i}" for i in range(20)), (jobs.tokenizer_definition(), jobs._tokenizer_file("piece_bpe_32k.model"))
+    small, large = alignment.Aligner(*model, remember=1000), alignment.Aligner(*model)
+    for i in range(20):
+        texts = [common, f"{common} " + " ".join(f"rare{i}x{j}" for j in range(60)), None]
+        for (values, ends), (same, same_ends) in zip(small.align(texts), large.align(texts)):
+            assert values.tolist() == same.tolist() and ends.tolist() == same_ends.tolist()
+        small._forget()
+        assert set(small._codes) == {f" often{i}" for i in range(20)}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_shared_values_of_rising_lists(seed):
     rng = np.random.default_rng(seed)
