@@ -61,10 +61,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like the ones labelled as good."""
-    docs = table(spark, tables_dir, "documents")
-    # Labels grow with the corpus, so they meet it by a merge join at every size.
-    good = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id").distinct().hint("merge")
-    return language_model.score_likeness(docs, docs.join(good, "doc_id", "left_semi"))
+    good = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id")
+    return language_model.score_likeness(table(spark, tables_dir, "documents"), good)
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,3 +52,37 @@ def test_letters_of_other_scripts_and_case_count(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     score = {r.doc_id: r.score for r in language_model.score_likeness(docs, docs.filter("doc_id % 2 = 0")).collect()}
     assert min(score[i] for i in range(0, 40, 2)) > 0 > max(score[i] for i in range(1, 40, 2))
+
+
+def _scores(rows):
+    return sorted((r.doc_id is None, r.doc_id or 0, r.n_tokens, *(round(x, 9) for x in r[2:])) for r in rows.collect())
+
+
+def test_slices_ids_and_texts_give_the_same_losses(spark, monkeypatch):
+    """However many slices the texts are dealt into, and whether the target is given by its texts or by ids."""
+    rng = random.Random(3)
+    rows = [(i % 90, " ".join(rng.choice("abcdefghijk") * rng.randrange(1, 4) for _ in range(rng.randrange(40)))) for i in range(100)]
+    docs = spark.createDataFrame([*rows, (None, "a b a"), (None, "a b a"), (95, None)], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 90, 4), 8, 777, None]], "doc_id long")
+    texts = docs.join(ids, "doc_id", "left_semi")
+    whole = _scores(language_model.score_likeness(docs, texts))
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 300)
+    assert len(whole) == 103
+    assert whole == _scores(language_model.score_likeness(docs, texts)) == _scores(language_model.score_likeness(docs, ids))
+
+
+def test_word_pairs_travel_packed(spark):
+    """Scoring shuffles less than 16 bytes for each word, the least that a row for each pair of words in a document would take."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{rng.randrange(3000)}" for _ in range(500))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = docs.filter("doc_id % 3 = 0").localCheckpoint()
+
+    def shuffled():
+        # Task figures arrive shortly after a job's end.
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    assert language_model.score_likeness(docs, target).count() == 400
+    assert 0 < shuffled() - before < 16 * 400 * 500
